@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every executor as a broadcast side.  Dimension
+# tables here (constituent snapshots, per-symbol bases, trading calendars) are
+# bounded by the symbol universe or the calendar, far below this.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that its size is bounded.
+
+    Counts the rows (persist ``df`` first when it is expensive); beyond the
+    bound the frame is returned unmarked, so Spark plans a shuffle join and AQE
+    may still pick a broadcast at run time from the measured size.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
