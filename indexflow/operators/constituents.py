@@ -173,3 +173,26 @@ def audit(snap: DataFrame, added: DataFrame) -> DataFrame:
         F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("n_added"),
         F.array_join(F.array_sort(F.collect_list("name")), ", ").alias("added_names"),
     )
+
+
+def members_by_day(status: DataFrame, clean_rows: DataFrame, run_days: DataFrame) -> DataFrame:
+    """Symbols in the snapshot of every run day: ``run_day, symbol``.
+
+    A valid page is in force from its fetch day until the day before the next
+    valid page of its list is fetched (two fetches on one day: the later one
+    wins that day).  Each page's interval is expanded to dates and joined to
+    the bounded run-day calendar, so the rows made equal the result's rows.
+    """
+    ok = status.where(F.col("status") == "ok").select("index_code", "page_id", "fetched_at")
+    w = Window.partitionBy("index_code").orderBy("fetched_at", "page_id")
+    calendar = run_days.select("run_day").distinct().persist()
+    last_day = calendar.agg(F.max("run_day")).first()[0]
+    if last_day is None:
+        return calendar.select("run_day", F.lit(None).cast("string").alias("symbol")).limit(0)
+    start = F.to_date("fetched_at")
+    stop = F.coalesce(F.date_sub(F.to_date(F.lead("fetched_at").over(w)), 1), F.lit(str(last_day)).cast("date"))
+    spans = ok.select("page_id", start.alias("start"), stop.alias("stop")).where(F.col("start") <= F.col("stop"))
+    days = spans.select("page_id", F.explode(F.sequence("start", "stop")).alias("run_day"))
+    days = days.join(F.broadcast(calendar), "run_day", "inner")
+    syms = clean_rows.select("page_id", "symbol").distinct()
+    return days.join(syms, "page_id", "inner").select("run_day", "symbol").distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexflow.functions.scalars import finite_or_null, percent_return
+from indexflow.functions.scalars import final_price, finite_or_null, percent_return, wholly_empty
 from indexflow.operators.joins import bounded_broadcast
 
 
@@ -99,3 +99,56 @@ def performance_rows(companies: DataFrame, ytd_company: DataFrame, ytd_sector: D
 def clean_stored_returns(stored: DataFrame, key: str) -> DataFrame:
     """Stored return rows with non-finite values as NULL."""
     return stored.select(F.col("year").cast("int").alias("year"), key, finite_or_null("ytd_return_pct").alias("ytd_return_pct"))
+
+
+def returns_as_seen_by_runs(bars: DataFrame, run_days: DataFrame) -> DataFrame:
+    """Company YTD return on every run day, from the versions landed by the end of that day.
+
+    A version counts from its effective day, the later of its landing day and
+    its trade date.  Versions are first reduced to one per ``(symbol, year,
+    effective day)`` holding that day's earliest and latest bar (map-side
+    combinable, so a constantly re-sent symbol collapses before the shuffle),
+    then a running ``min_by``/``max_by`` over the effective days of each
+    ``(symbol, year)`` gives the first and last price as of every effective
+    day.  A later version of the same bar wins because the effective day breaks
+    ties.  Each state is then spread over the run days up to the next state,
+    by expanding the date range and joining the bounded run-day calendar, so
+    the work is proportional to the output rather than to days times states.
+
+    ``bars`` are landed bars; ``run_days`` has one column ``run_day``.
+    Returns ``run_day, year, symbol, ytd_return_pct``.
+    """
+    present = bars.where(~wholly_empty()).select(
+        "symbol",
+        "trade_date",
+        "landed_at",
+        F.greatest(F.to_date("landed_at"), F.col("trade_date")).alias("eff"),
+        final_price("adj_close", "close").alias("fp"),
+    )
+    per_bar = present.groupBy("symbol", "trade_date", "eff").agg(F.max_by("fp", "landed_at").alias("fp"))
+    per_day = per_bar.groupBy("symbol", F.year("trade_date").alias("year"), "eff").agg(
+        F.min("trade_date").alias("first_day"),
+        F.min_by("fp", "trade_date").alias("first_fp"),
+        F.max("trade_date").alias("last_day"),
+        F.max_by("fp", "trade_date").alias("last_fp"),
+    )
+    eff_no = F.datediff(F.col("eff"), F.lit("1970-01-01").cast("date"))
+    running = Window.partitionBy("symbol", "year").orderBy("eff").rowsBetween(Window.unboundedPreceding, 0)
+    nxt = Window.partitionBy("symbol", "year").orderBy("eff")
+    states = per_day.select(
+        "symbol",
+        "year",
+        "eff",
+        F.min_by("first_fp", F.struct(F.col("first_day"), -eff_no)).over(running).alias("first"),
+        F.max_by("last_fp", F.struct(F.col("last_day"), eff_no)).over(running).alias("last"),
+        F.lead("eff").over(nxt).alias("next_eff"),
+    )
+    year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    until = F.least(F.coalesce(F.date_sub(F.col("next_eff"), 1), year_end), year_end)
+    spread = states.where(F.col("eff") <= year_end).select(
+        "symbol", "year", F.explode(F.sequence(F.col("eff"), until)).alias("run_day"), "first", "last"
+    )
+    calendar = bounded_broadcast(run_days.select("run_day").distinct())
+    return spread.join(calendar, "run_day", "inner").select(
+        "run_day", F.col("year").cast("int").alias("year"), "symbol", percent_return("last", "first").alias("ytd_return_pct")
+    )

@@ -20,10 +20,12 @@ from indexflow.operators import quality as Q
 from indexflow.operators import returns as R
 from indexflow.plans import daily as D
 from indexflow.plans.listing import Listing
+from indexflow.schemas import COMPANIES as COMPANIES_SCHEMA
 from indexflow.schemas import PRICE_COLUMNS
 from indexflow.session import new_work_dir
 from indexflow.sources import store as S
 from indexflow.sources.tables import SourceTables
+from indexflow.sources.tables import scan_or_empty as scan_or_empty_table
 
 RUN_DAY = dt.date(2025, 10, 14)
 MID_YEAR = dt.date(2025, 6, 30)
@@ -240,6 +242,30 @@ def sort_symbol_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_position(prices, ["symbol", "trade_date"])
 
 
+def scan_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored company table read together with a table path that does not exist yet.
+
+    The missing path reads as zero rows with the company schema, so a first
+    run and a later run take the same code path.
+    """
+    src = SourceTables(spark, source_dir)
+    missing = f"{new_work_dir(spark, 'scan_or_empty')}/companies"
+    present = scan_or_empty_table(spark, src.path("company_store"), COMPANIES_SCHEMA)
+    absent = scan_or_empty_table(spark, missing, COMPANIES_SCHEMA)
+    return present.unionByName(absent)
+
+
+def union_by_name(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """Stored legacy prices followed by the run day's new price rows, matched by column name.
+
+    New rows carry ``year`` but no ``final_price``; each absent column is NULL
+    on its side and every row of both sides is kept.
+    """
+    stored = D.legacy_prices(SourceTables(spark, source_dir).price_store()).drop("year")
+    new = B.price_table(_bars(spark, source_dir), None, as_of, as_of).drop("final_price")
+    return stored.unionByName(new, allowMissingColumns=True)
+
+
 def with_position(df: DataFrame, order: list[str]) -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one task.
 
@@ -263,6 +289,22 @@ def with_position(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+def ytd_return_as_of_each_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company YTD returns exactly as each past daily run would have computed them.
+
+    Run days are the trading days with a bar landed on its own day.  On each,
+    only the versions landed by the end of that day count, and only the
+    symbols of that day's constituent snapshot.  Columns: ``run_day, year,
+    symbol, ytd_return_pct``.
+    """
+    bars = _bars(spark, source_dir)
+    run_days = bars.where(F.to_date("landed_at") == F.col("trade_date")).select(F.col("trade_date").alias("run_day")).distinct()
+    listing = _listing(spark, source_dir)
+    members = C.members_by_day(listing.status, listing.clean_rows(), run_days)
+    seen = R.returns_as_seen_by_runs(bars, run_days)
+    return seen.join(members, ["run_day", "symbol"], "left_semi")
+
+
 def price_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily percentage variation per symbol against its previous bar."""
     return R.pct_change(B.price_table(_bars(spark, source_dir)))

@@ -54,6 +54,23 @@ PRICES_BY_YEAR = T.StructType(PRICES.fields + [T.StructField("year", _I, True)])
 YTD_COMPANY = _schema(("year", _I), ("symbol", _S), ("ytd_return_pct", _D))
 YTD_SECTOR = _schema(("year", _I), ("sector", _S), ("ytd_return_pct", _D))
 
+# Current version of every landed bar, kept by the streaming refresh.  The
+# month (yyyymm) partitions it finely enough that a daily micro-batch rewrites
+# only the months it touches.
+CURRENT_BARS = _schema(
+    ("symbol", _S),
+    ("trade_date", T.DateType()),
+    ("landed_at", T.TimestampNTZType()),
+    ("batch_id", _L),
+    ("open", _D),
+    ("high", _D),
+    ("low", _D),
+    ("close", _D),
+    ("volume", _L),
+    ("adj_close", _D),
+    ("month", _I),
+)
+
 # Legacy stored price file: dates as month/day/year text.
 LEGACY_PRICE_STORE = _schema(
     ("trade_date", _S),

@@ -33,6 +33,7 @@ COMPANIES = TableSpec("companies", schemas.COMPANIES, ("symbol",), None)
 PRICES = TableSpec("prices", schemas.PRICES_BY_YEAR, ("trade_date", "symbol"), "year")
 YTD_COMPANY = TableSpec("ytd_company", schemas.YTD_COMPANY, ("year", "symbol"), "year")
 YTD_SECTOR = TableSpec("ytd_sector", schemas.YTD_SECTOR, ("year", "sector"), "year")
+CURRENT_BARS = TableSpec("bars", schemas.CURRENT_BARS, ("symbol", "trade_date"), "month")
 
 
 def _delete(spark: SparkSession, path: str) -> None:
