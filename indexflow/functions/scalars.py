@@ -86,8 +86,8 @@ def day_floor(c: str | Column) -> Column:
 def parse_legacy_date(c: str | Column) -> Column:
     """Month/day/year text (zero padding optional), else ISO text, else NULL."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(LEGACY_DATE_PATTERN), F.try_to_date(text, F.lit("M/d/yyyy"))).when(
-        text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-M-d"))
+    return F.when(text.rlike(LEGACY_DATE_PATTERN), F.try_to_date(text, "M/d/yyyy")).when(
+        text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-M-d")
     )
 
 

@@ -116,6 +116,18 @@ def run_day_prices(bars: DataFrame, as_of: dt.date | str) -> DataFrame:
     return price_table(bars, as_of, as_of, as_of).drop("year")
 
 
+def run_day_prices_by_day(bars: DataFrame, run_days: DataFrame) -> DataFrame:
+    """What the run of every run day stores: each bar dated on a run day, in its
+    latest version landed by the end of that day, normalised.
+
+    ``run_days`` has one column ``run_day`` (a bounded calendar, broadcast).
+    Returns the price columns plus ``year``, with ``trade_date`` as the run day.
+    """
+    by_own_day = bars.where(F.col("landed_at") < F.date_add("trade_date", 1).cast("timestamp_ntz"))
+    on_run_days = by_own_day.join(F.broadcast(run_days.select(F.col("run_day").alias("trade_date"))), "trade_date", "left_semi")
+    return normalize(current_versions(on_run_days))
+
+
 def tag_single_symbol(series: DataFrame, symbol: str, date_column: str = "Date") -> DataFrame:
     """Long bars from a one-symbol provider series that has no symbol column.
 

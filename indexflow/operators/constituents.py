@@ -175,24 +175,53 @@ def audit(snap: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def members_by_day(status: DataFrame, clean_rows: DataFrame, run_days: DataFrame) -> DataFrame:
-    """Symbols in the snapshot of every run day: ``run_day, symbol``.
+def _pages_in_force(status: DataFrame, run_days: DataFrame) -> DataFrame | None:
+    """``run_day, page_id`` for every valid page in force on a run day.
 
     A valid page is in force from its fetch day until the day before the next
     valid page of its list is fetched (two fetches on one day: the later one
     wins that day).  Each page's interval is expanded to dates and joined to
     the bounded run-day calendar, so the rows made equal the result's rows.
+    Returns None when the calendar is empty.
     """
     ok = status.where(F.col("status") == "ok").select("index_code", "page_id", "fetched_at")
     w = Window.partitionBy("index_code").orderBy("fetched_at", "page_id")
     calendar = run_days.select("run_day").distinct().persist()
     last_day = calendar.agg(F.max("run_day")).first()[0]
     if last_day is None:
-        return calendar.select("run_day", F.lit(None).cast("string").alias("symbol")).limit(0)
+        return None
     start = F.to_date("fetched_at")
     stop = F.coalesce(F.date_sub(F.to_date(F.lead("fetched_at").over(w)), 1), F.lit(str(last_day)).cast("date"))
-    spans = ok.select("page_id", start.alias("start"), stop.alias("stop")).where(F.col("start") <= F.col("stop"))
-    days = spans.select("page_id", F.explode(F.sequence("start", "stop")).alias("run_day"))
-    days = days.join(F.broadcast(calendar), "run_day", "inner")
+    spans = ok.select("page_id", "fetched_at", start.alias("start"), stop.alias("stop")).where(F.col("start") <= F.col("stop"))
+    days = spans.select("page_id", "fetched_at", F.explode(F.sequence("start", "stop")).alias("run_day"))
+    return days.join(F.broadcast(calendar), "run_day", "inner")
+
+
+def members_by_day(status: DataFrame, clean_rows: DataFrame, run_days: DataFrame) -> DataFrame:
+    """Symbols in the snapshot of every run day: ``run_day, symbol``."""
+    days = _pages_in_force(status, run_days)
+    if days is None:
+        return run_days.select("run_day", F.lit(None).cast("string").alias("symbol")).limit(0)
     syms = clean_rows.select("page_id", "symbol").distinct()
-    return days.join(syms, "page_id", "inner").select("run_day", "symbol").distinct()
+    return days.select("run_day", "page_id").join(syms, "page_id", "inner").select("run_day", "symbol").distinct()
+
+
+def snapshots_by_day(status: DataFrame, clean_rows: DataFrame, run_days: DataFrame) -> DataFrame:
+    """The snapshot of every run day: ``run_day, symbol, name, sector, index_code, page_id``.
+
+    Per run day the same rule as :func:`snapshot`: among the rows of the
+    pages in force, a symbol keeps the row of the latest page (fetched_at,
+    then page_id), then the greatest row_idx.  ``clean_rows`` must carry
+    ``page_id`` and ``index_code``.
+    """
+    days = _pages_in_force(status, run_days)
+    if days is None:
+        schema = "run_day date, symbol string, name string, sector string, index_code string, page_id bigint"
+        return clean_rows.sparkSession.createDataFrame([], schema)
+    rows = clean_rows.select("page_id", "index_code", "row_idx", "symbol", "name", "sector")
+    joined = days.join(rows, "page_id", "inner")
+    order = F.struct("fetched_at", "page_id", "row_idx")
+    best = joined.groupBy("run_day", "symbol").agg(
+        F.max_by(F.struct("name", "sector", "index_code", "page_id"), order).alias("b")
+    )
+    return best.select("run_day", "symbol", "b.name", "b.sector", "b.index_code", "b.page_id")

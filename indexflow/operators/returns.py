@@ -46,6 +46,21 @@ def sector_means(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     ).select(F.col("year").cast("int").alias("year"), "sector", "ytd_return_pct")
 
 
+def sector_means_by_run(returns: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """:func:`sector_means` for every run day at once.
+
+    ``returns`` has ``run_day, year, symbol, ytd_return_pct``; ``snapshots``
+    maps ``(run_day, symbol)`` to a sector.  Both are bounded by run days
+    times listed symbols, so this is a plain shuffle join and aggregation.
+    """
+    dim = snapshots.select("run_day", "symbol", "sector").where(F.col("sector").isNotNull())
+    joined = returns.join(dim, ["run_day", "symbol"], "inner")
+    hundredths = F.rint(F.col("ytd_return_pct") * F.lit(100.0))
+    return joined.groupBy("run_day", "year", "sector").agg(
+        (F.rint(F.avg(hundredths)) / F.lit(100.0) + F.lit(0.0)).alias("ytd_return_pct")
+    ).select("run_day", F.col("year").cast("int").alias("year"), "sector", "ytd_return_pct")
+
+
 def daily_series(prices: DataFrame) -> DataFrame:
     """Running YTD return of every bar against the symbol's first bar of that year.
 

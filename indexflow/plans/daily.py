@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indexflow.functions.scalars import as_date, parse_legacy_date
+from indexflow.functions.scalars import as_date, date_lit, parse_legacy_date
 from indexflow.operators import bars as B
 from indexflow.operators import constituents as C
 from indexflow.operators import returns as R
@@ -140,6 +140,60 @@ def audit_frame(spark: SparkSession, audit: dict) -> DataFrame:
     return spark.createDataFrame([(audit["n_extracted"], audit["n_added"], audit["added_names"])], AUDIT)
 
 
+def replay_calendar(
+    store: S.TableStore, listing: Listing, bars: DataFrame, start: dt.date | str, end: dt.date | str
+) -> list[dt.date]:
+    """Replay :func:`daily_run` over every run day in ``[start, end]``, in order.
+
+    Run days are the dates with a bar.  Each day's run sees only the pages
+    fetched and the bars landed by the end of that day and starts from the
+    tables the previous day left; all four tables are written after each day
+    that has something to write, exactly as the daily run writes them.
+
+    What every day's run writes is computed for all days at once, as Spark
+    jobs over the whole calendar: the snapshot of each day, each day's own
+    prices, the company returns each run sees and their sector means, and the
+    day on which each unseen symbol is first listed (the day the run adds
+    it).  These are checkpointed, so the loop over days only filters them and
+    merges one day into the tables; it does not recompute history per day.
+    Returns the run days replayed.
+    """
+    start, end = as_date(start), as_date(end)
+    days_df = (
+        B.dated_between(bars, start, end).select(F.col("trade_date").alias("run_day")).distinct().checkpoint()
+    )
+    days = [r[0] for r in days_df.orderBy("run_day").collect()]
+    if not days:
+        return days
+    first_valid = listing.status.where(F.col("status") == "ok").agg(F.min(F.to_date("fetched_at"))).first()[0]
+    if first_valid is None or first_valid > days[0]:
+        raise ValueError(f"no constituent list passes strict extraction by {days[0]}")
+
+    snaps = C.snapshots_by_day(listing.status, listing.clean_rows(), days_df).checkpoint()
+    members = snaps.select("run_day", "symbol")
+    prices = B.run_day_prices_by_day(bars, days_df).join(
+        members.withColumnRenamed("run_day", "trade_date"), ["trade_date", "symbol"], "left_semi"
+    ).checkpoint()
+    company = R.returns_as_seen_by_runs(bars, days_df).join(members, ["run_day", "symbol"], "left_semi").checkpoint()
+    sector = R.sector_means_by_run(company, snaps).checkpoint()
+    unseen = snaps.join(store.read(S.COMPANIES).select("symbol"), "symbol", "left_anti")
+    adds = unseen.groupBy("symbol").agg(
+        F.min("run_day").alias("run_day"), F.min_by(F.struct("name", "sector"), "run_day").alias("c")
+    ).select("run_day", "symbol", F.col("c.name").alias("name"), F.col("c.sector").alias("sector")).checkpoint()
+
+    price_days = {r[0] for r in prices.select("trade_date").distinct().collect()}
+    add_days = {r[0] for r in adds.select("run_day").distinct().collect()}
+    for d in days:
+        if d in add_days:
+            store.append(S.COMPANIES, adds.where(F.col("run_day") == date_lit(d)).drop("run_day"))
+        if d in price_days:
+            year = [d.year]
+            store.upsert(S.PRICES, prices.where(F.col("trade_date") == date_lit(d)), touched=year)
+            store.upsert(S.YTD_COMPANY, company.where(F.col("run_day") == date_lit(d)).drop("run_day"), touched=year)
+            store.upsert(S.YTD_SECTOR, sector.where(F.col("run_day") == date_lit(d)).drop("run_day"), touched=year)
+    return days
+
+
 def run_days(bars: DataFrame, start: dt.date | str, end: dt.date | str) -> list[dt.date]:
     """Dates in ``[start, end]`` on which some bar is dated, ascending (a bounded calendar)."""
     days = B.dated_between(bars, start, end).select("trade_date").distinct().orderBy("trade_date")

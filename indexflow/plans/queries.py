@@ -302,7 +302,7 @@ def ytd_return_as_of_each_run(spark: SparkSession, source_dir: str) -> DataFrame
     listing = _listing(spark, source_dir)
     members = C.members_by_day(listing.status, listing.clean_rows(), run_days)
     seen = R.returns_as_seen_by_runs(bars, run_days)
-    return seen.join(members, ["run_day", "symbol"], "left_semi")
+    return seen.join(members, ["run_day", "symbol"], "left_semi").select("run_day", "year", "symbol", "ytd_return_pct")
 
 
 def price_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -486,7 +486,5 @@ def daily_etl_calendar(
     return table.
     """
     store, listing, bars = _daily_inputs(spark, source_dir, "daily_etl_calendar")
-    window = B.dated_between(bars, dt.date(start.year, 1, 1), end).persist()
-    for day in D.run_days(window, start, end):
-        D.daily_run(store, listing, window, day)
+    D.replay_calendar(store, listing, B.dated_between(bars, dt.date(start.year, 1, 1), end), start, end)
     return store.read(S.YTD_COMPANY)

@@ -101,19 +101,22 @@ class TableStore:
         self._writer(spec, df).mode("overwrite").save(path)
         return self.spark.read.schema(spec.schema).parquet(path).select(*[f.name for f in spec.schema.fields])
 
-    def upsert(self, spec: TableSpec, new: DataFrame, order: list[Column] | None = None) -> None:
+    def upsert(self, spec: TableSpec, new: DataFrame, order: list[Column] | None = None, touched: list | None = None) -> None:
         """Merge ``new`` into the table by key, rewriting only the touched partitions.
 
         By default a new row replaces every stored row with its key, even when
         its values are NULL; stored keys absent from ``new`` stay, and a stored
         key repeated with different values keeps one of them.  ``order`` can
         name another preference (for example the latest ``landed_at``), which
-        makes the merge independent of arrival order.
+        makes the merge independent of arrival order.  ``touched`` names the
+        partitions ``new`` falls in when the caller knows them, which saves a
+        job that finds them.
         """
         new = self._conform(spec, new)
         stored = self.read(spec)
         if spec.partition:
-            touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
+            if touched is None:
+                touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
             if not touched:
                 return
             stored = stored.where(F.col(spec.partition).isin(touched))
