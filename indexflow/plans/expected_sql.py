@@ -189,3 +189,6 @@ FROM ({_current()}) WHERE symbol IN ({_TOP_FIVE})"""
 SINGLE_SYMBOL_BARS = f"""
 SELECT trade_date, symbol, open, high, low, close, volume, CAST(NULL AS DOUBLE) AS adj_close
 FROM ({_current()}) WHERE symbol = 'QZX'"""
+
+EXPORTED_PRICES = f"""
+SELECT trade_date, symbol, open, high, low, close, volume, adj_close, final_price FROM ({_normalized()})"""

@@ -24,6 +24,7 @@ from indexflow.schemas import COMPANIES as COMPANIES_SCHEMA
 from indexflow.schemas import PRICE_COLUMNS
 from indexflow.session import new_work_dir
 from indexflow.sources import store as S
+from indexflow.sources.legacy_csv import export_prices, import_legacy_prices
 from indexflow.sources.tables import SourceTables
 from indexflow.sources.tables import scan_or_empty as scan_or_empty_table
 
@@ -488,3 +489,37 @@ def daily_etl_calendar(
     store, listing, bars = _daily_inputs(spark, source_dir, "daily_etl_calendar")
     D.replay_calendar(store, listing, B.dated_between(bars, dt.date(start.year, 1, 1), end), start, end)
     return store.read(S.YTD_COMPANY)
+
+
+# ------------------------------------------------------------ exports, reports
+
+
+def export_prices_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the current price table as the legacy CSV export and read it back.
+
+    The export has the legacy header and zero-padded month/day/year dates,
+    so files the dashboard already reads keep working; reading it back
+    through the checked importer proves the round trip.
+    """
+    folder = f"{new_work_dir(spark, 'export_prices_csv')}/prices_csv"
+    export_prices(B.price_table(_bars(spark, source_dir)).drop("year"), folder)
+    return import_legacy_prices(spark, folder)
+
+
+def top_bottom_performers(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY, n: int = 5) -> DataFrame:
+    """Per year, the ``n`` best and ``n`` worst company YTD returns of today's constituents.
+
+    Companies without a return are left out; ties go to the smaller symbol.
+    Each year's ranking covers at most the symbol universe, so the window
+    per year stays bounded however long the history grows.  Columns:
+    ``year, side, rank, symbol, ytd_return_pct``.
+    """
+    company = _history(spark, source_dir, as_of)[0].where(F.col("ytd_return_pct").isNotNull())
+    best = Window.partitionBy("year").orderBy(F.desc("ytd_return_pct"), "symbol")
+    worst = Window.partitionBy("year").orderBy(F.asc("ytd_return_pct"), "symbol")
+    ranked = company.select("*", F.row_number().over(best).alias("best"), F.row_number().over(worst).alias("worst"))
+    top = ranked.where(F.col("best") <= n).select("year", F.lit("best").alias("side"), F.col("best").alias("rank"), "symbol", "ytd_return_pct")
+    bottom = ranked.where(F.col("worst") <= n).select(
+        "year", F.lit("worst").alias("side"), F.col("worst").alias("rank"), "symbol", "ytd_return_pct"
+    )
+    return top.unionByName(bottom).select("year", "side", F.col("rank").cast("int").alias("rank"), "symbol", "ytd_return_pct")
