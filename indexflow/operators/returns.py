@@ -30,16 +30,17 @@ def company_returns(prices: DataFrame) -> DataFrame:
     )
 
 
-def sector_means(returns: DataFrame, sectors: DataFrame) -> DataFrame:
+def sector_means(returns: DataFrame, sectors: DataFrame, checked: bool = False) -> DataFrame:
     """Unweighted mean of rounded company returns per ``(year, sector)``.
 
     ``sectors`` maps each symbol to one sector (a snapshot).  NULL sectors are
     dropped; NULL returns are skipped; a sector whose returns are all NULL
     keeps a NULL row.  The mean is taken over whole hundredths and rounded
-    half to even.
+    half to even.  ``checked`` says the caller has already sized (and marked)
+    ``sectors`` for broadcast.
     """
-    dim = bounded_broadcast(sectors.select("symbol", "sector").where(F.col("sector").isNotNull()))
-    joined = returns.join(dim, "symbol", "inner")
+    dim = sectors.select("symbol", "sector").where(F.col("sector").isNotNull())
+    joined = returns.join(dim if checked else bounded_broadcast(dim), "symbol", "inner")
     hundredths = F.rint(F.col("ytd_return_pct") * F.lit(100.0))
     return joined.groupBy("year", "sector").agg(
         (F.rint(F.avg(hundredths)) / F.lit(100.0) + F.lit(0.0)).alias("ytd_return_pct")

@@ -64,13 +64,13 @@ def import_legacy_stores(store: S.TableStore, src: SourceTables, tables=("compan
         store.overwrite(S.COMPANIES, src.company_store())
     if "prices" in tables:
         prices = legacy_prices(src.price_store())
-        store.overwrite(S.PRICES, S.keep_first(prices, S.PRICES.keys, [F.col("final_price").desc_nulls_last()]))
+        store.overwrite(S.PRICES, S.keep_one(prices, S.PRICES.keys))
     if "ytd_company" in tables:
         ytd = R.clean_stored_returns(src.ytd_company_store(), "symbol")
-        store.overwrite(S.YTD_COMPANY, S.keep_first(ytd, S.YTD_COMPANY.keys, [F.col("ytd_return_pct").desc_nulls_last()]))
+        store.overwrite(S.YTD_COMPANY, S.keep_one(ytd, S.YTD_COMPANY.keys))
     if "ytd_sector" in tables:
         ytd = R.clean_stored_returns(src.ytd_sector_store(), "sector")
-        store.overwrite(S.YTD_SECTOR, S.keep_first(ytd, S.YTD_SECTOR.keys, [F.col("ytd_return_pct").desc_nulls_last()]))
+        store.overwrite(S.YTD_SECTOR, S.keep_one(ytd, S.YTD_SECTOR.keys))
 
 
 def snapshot_bars(bars: DataFrame, snap: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
 """The four stored tables as Parquet folders, with keyed upserts.
 
-Plain Parquet has no ``MERGE``.  An upsert therefore reads only the year
-partitions that the new rows touch, merges them with the new rows, writes the
-merged years to a staging folder and then overwrites exactly those partitions
-from staging (dynamic partition overwrite).  Untouched years are never read or
-rewritten, and rerunning an upsert with the same input leaves the same table.
-The staging step is needed because a path cannot be overwritten while it is
-being read.  One writer per table is assumed.
+Plain Parquet has no ``MERGE``.  An upsert therefore reads only the
+partitions that the new rows touch, merges them with the new rows and
+overwrites exactly those partitions (dynamic partition overwrite).  Spark
+writes the new partition files to a job staging folder and swaps them in at
+job commit, after every task has finished reading, so the merge reads and
+replaces the same partitions in one job.  Untouched partitions are never read
+or rewritten, and rerunning an upsert with the same input leaves the same
+table.  Tables without partitions are rewritten whole through a staging
+folder, because a plain overwrite deletes the path before the job reads it.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +52,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (ties: any one)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def keep_one(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+    """One row per key, chosen by value alone (the greatest row), so reruns agree."""
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row"))
+    return best.select(*keys, "_row.*").select(*df.columns)
+
+
+def keep_greatest(df: DataFrame, keys: tuple[str, ...] | list[str], prefer: Column) -> DataFrame:
+    """One row per key: the row with the greatest ``prefer`` (ties: any one), columns in order."""
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*others), prefer).alias("_row"))
+    return best.select(*keys, "_row.*").select(*df.columns)
 
 
 class TableStore:
@@ -101,16 +112,18 @@ class TableStore:
         self._writer(spec, df).mode("overwrite").save(path)
         return self.spark.read.schema(spec.schema).parquet(path).select(*[f.name for f in spec.schema.fields])
 
-    def upsert(self, spec: TableSpec, new: DataFrame, order: list[Column] | None = None, touched: list | None = None) -> None:
+    def upsert(self, spec: TableSpec, new: DataFrame, prefer: Column | None = None, touched: list | None = None) -> None:
         """Merge ``new`` into the table by key, rewriting only the touched partitions.
 
         By default a new row replaces every stored row with its key, even when
         its values are NULL; stored keys absent from ``new`` stay, and a stored
-        key repeated with different values keeps one of them.  ``order`` can
-        name another preference (for example the latest ``landed_at``), which
-        makes the merge independent of arrival order.  ``touched`` names the
-        partitions ``new`` falls in when the caller knows them, which saves a
-        job that finds them.
+        key repeated with different values keeps one of them.  ``prefer`` can
+        name another preference, a column whose greatest value wins (for
+        example ``landed_at``), which makes the merge independent of arrival
+        order.  The merge is one hash aggregation per key (``max_by`` of the
+        row on the preference), combined map-side, with no sort.  ``touched``
+        names the partitions ``new`` falls in when the caller knows them,
+        which saves a job that finds them.
         """
         new = self._conform(spec, new)
         stored = self.read(spec)
@@ -121,11 +134,11 @@ class TableStore:
                 return
             stored = stored.where(F.col(spec.partition).isin(touched))
         tagged = new.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0)))
-        merged = keep_first(tagged, spec.keys, order or [F.col("_new").desc()]).drop("_new")
-        staged = self._stage(spec, merged)
-        writer = self._writer(spec, staged)
+        merged = keep_greatest(tagged, spec.keys, prefer if prefer is not None else F.col("_new")).drop("_new")
         if spec.partition:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path(spec))
-        _delete(self.spark, self._staging_root(spec))
+            writer = self._writer(spec, merged).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").save(self.path(spec))
+        else:
+            self._writer(spec, self._stage(spec, merged)).mode("overwrite").save(self.path(spec))
+            _delete(self.spark, self._staging_root(spec))
         self.writes += 1

@@ -45,8 +45,8 @@ def test_upsert_with_latest_landing_preference(spark):
     store = S.TableStore(spark, new_work_dir(spark, "test_bars"))
     t1, t2 = dt.datetime(2025, 1, 2, 18), dt.datetime(2025, 1, 3, 18)
     row = lambda t, close: ("A", dt.date(2025, 1, 2), t, 1, 1.0, 1.0, 1.0, close, 10, close, 202501)
-    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t2, 2.0)], schemas.CURRENT_BARS), order=[F.col("landed_at").desc()])
-    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t1, 1.0)], schemas.CURRENT_BARS), order=[F.col("landed_at").desc()])
+    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t2, 2.0)], schemas.CURRENT_BARS), prefer=F.col("landed_at"))
+    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t1, 1.0)], schemas.CURRENT_BARS), prefer=F.col("landed_at"))
     assert store.read(S.CURRENT_BARS).first().close == 2.0
 
 
