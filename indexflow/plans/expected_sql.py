@@ -88,6 +88,11 @@ SELECT trade_date AS raw, symbol, {_legacy_date('trade_date')} AS trade_date,
        {_legacy_date('trade_date')} IS NOT NULL AS valid
 FROM price_store"""
 
+LEGACY_DATE_YEARS = f"""
+SELECT trade_date AS raw, symbol, {_legacy_date('trade_date')} AS trade_date,
+       CAST(year({_legacy_date('trade_date')}) AS INTEGER) AS year
+FROM price_store"""
+
 BAR_DATES_FORMATTED = """
 SELECT trade_date, strftime(trade_date, '%m/%d/%Y') AS legacy, strftime(trade_date, '%Y-%m-%d') AS iso
 FROM (SELECT DISTINCT trade_date FROM price_bars)"""

@@ -32,6 +32,19 @@ def read_checked(spark: SparkSession, path: str, header: list[str], types: list[
     return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read UTF-8 CSV files with a header row, quotes doubled inside quoted fields.
+
+    With ``schema`` the values are parsed as declared.  Without it Spark infers
+    each column's type, which costs one more pass over the files; give a
+    schema for large inputs.  Fields may span lines, so such files are read
+    whole per file rather than split.
+    """
+    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": "true"})
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """The header row of the CSV files at ``path`` as Spark reads it (first file)."""
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -87,6 +100,31 @@ def write_csv(df: DataFrame, path: str, header: list[str], mode: str = "overwrit
     df.toDF(*header).write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def append_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Append ``df`` to the CSV files at ``path``, its columns aligned to the stored header by name.
+
+    Creates the files (with ``df``'s column names as the header) when none
+    exist.  A stored column that ``df`` lacks is written empty (NULL); a
+    column of ``df`` that the stored header lacks raises, because adding a
+    column means rewriting the stored files.  Stored rows are left as they
+    are and repeats are kept.
+    """
+    if not _exists(spark, path):
+        write_csv(df, path, df.columns, mode="overwrite")
+        return
+    header = header_of(spark, path)
+    extra = [c for c in df.columns if c not in header]
+    if extra:
+        raise ValueError(f"columns {extra} are not in the stored header {header}")
+    aligned = df.select(*[F.col(f"`{h}`") if h in df.columns else F.lit(None).cast("string").alias(h) for h in header])
+    write_csv(aligned, path, header, mode="append")
+
+
 def export_prices(prices: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Export the price table as the legacy CSV file, dates as zero-padded month/day/year."""
     cols = [c for c in schemas.PRICE_COLUMNS]
