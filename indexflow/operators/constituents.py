@@ -121,6 +121,7 @@ def snapshot(clean_rows: DataFrame, latest: DataFrame) -> DataFrame:
     keeps the row from the latest page (fetched_at, then page_id), then the
     greatest row_idx.
     """
+    # ``latest`` holds one page per list, so the broadcast side stays tiny.
     rows = clean_rows.select("page_id", "row_idx", "symbol", "name", "sector").join(
         F.broadcast(latest), "page_id", "inner"
     )

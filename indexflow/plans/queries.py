@@ -285,6 +285,7 @@ def with_position(df: DataFrame, order: list[str]) -> DataFrame:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inner = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    # One offset row per partition: bounded by the partition count.
     return ranged.join(F.broadcast(offsets), "_part").select(
         (F.col("_off") + inner + F.lit(1)).cast("bigint").alias("position"), *df.columns
     )

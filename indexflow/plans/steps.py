@@ -148,6 +148,7 @@ def anti_join_new_symbols(spark: SparkSession, source_dir: str, as_of: dt.date =
     src = SourceTables(spark, source_dir)
     listing = Listing(src.listing_pages())
     latest = listing.latest_pages(as_of)
+    # One latest page per list: a handful of rows, safe to broadcast.
     rows = listing.clean_rows().join(F.broadcast(latest.select("page_id")), "page_id", "left_semi")
     stored = src.company_store().select("symbol").distinct()
     return rows.join(stored, "symbol", "left_anti").select("page_id", "row_idx", *COMPANY_COLUMNS)
