@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexflow.functions.scalars import VALUE_FIELDS, date_lit, nan_to_null, wholly_empty
+from indexflow.operators.frames import lag_in_buckets
 from indexflow.operators.joins import bounded_broadcast
 
+# Trading days per window bucket when finding a symbol's previous bar.
+DAY_BLOCK = 64
+
 
 def late_bars(bars: DataFrame) -> DataFrame:
     """Bars whose first landing fell on a later day than their trade date."""
@@ -89,10 +93,10 @@ def missing_bars(current: DataFrame, symbols: DataFrame, start: dt.date | str, e
         .unionByName(spans.where(F.col("before").isNotNull()).select("symbol", F.lit(0).alias("day_no")))
         .unionByName(spans.where(F.col("after").isNotNull()).select("symbol", F.lit(n_days + 1).alias("day_no")))
     )
-    w = Window.partitionBy("symbol").orderBy("day_no")
-    gaps = marks.select("symbol", F.lag("day_no").over(w).alias("prev"), F.col("day_no").alias("cur")).where(
-        F.col("cur") - F.col("prev") > 1
-    )
+    block = F.floor(F.col("day_no") / F.lit(DAY_BLOCK))
+    gaps = lag_in_buckets(marks, "symbol", "day_no", block, "day_no", "prev").select(
+        "symbol", "prev", F.col("day_no").alias("cur")
+    ).where(F.col("cur") - F.col("prev") > 1)
     missing = gaps.select("symbol", F.explode(F.sequence(F.col("prev") + 1, F.col("cur") - 1)).alias("day_no"))
     return missing.join(calendar, "day_no", "inner").select("symbol", "trade_date")
 

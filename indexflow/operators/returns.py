@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexflow.functions.scalars import final_price, finite_or_null, percent_return, wholly_empty
+from indexflow.operators.frames import lag_in_buckets
 from indexflow.operators.joins import bounded_broadcast
 
 
@@ -74,10 +75,15 @@ def daily_series(prices: DataFrame) -> DataFrame:
 
 
 def pct_change(prices: DataFrame) -> DataFrame:
-    """Change of each bar's final price against the symbol's previous bar, at 2 places."""
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    prev = F.lag("final_price").over(w)
-    return prices.select("symbol", "trade_date", "final_price", percent_return(F.col("final_price"), prev).alias("pct_change"))
+    """Change of each bar's final price against the symbol's previous bar, at 2 places.
+
+    The previous bar is found per ``(symbol, year)``, with the year's first bar
+    reaching back to the symbol's last bar of an earlier year, so a symbol with
+    a long history is never sorted in one task.
+    """
+    prices = prices.select("symbol", "trade_date", "final_price")
+    with_prev = lag_in_buckets(prices, "symbol", "trade_date", F.year("trade_date"), "final_price", "_prev")
+    return with_prev.select("symbol", "trade_date", "final_price", percent_return("final_price", "_prev").alias("pct_change"))
 
 
 def return_percentiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:
