@@ -94,4 +94,4 @@ def links_in_groups(rows: DataFrame, key: str, node: str, alike: Callable[[pa.Ta
             yield links(held, np.concatenate(groups))
 
     ordered = dealt.drop("n", "blocks", "own").repartition(key, "pair").sortWithinPartitions(key, "pair")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    return ordered.mapInArrow(run, "a long, b long")

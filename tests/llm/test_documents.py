@@ -93,9 +93,13 @@ def test_a_crowded_signature_is_compared_in_blocks(spark, monkeypatch):
     assert [found.get(v, v) for v in values] == [values[c] for c in plain_components(values)]
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [1_000_000, 100])
+def test_components_of_chains_and_stars(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(500, 900)] + [(3, 3), (None, 5), (7, 500), (500, 7)]
-    got = {tuple(r) for r in components.connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
+    got = components.connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(set(got))
+    got = set(map(tuple, got))
     assert got == {(k, 100) for k in range(100, 161)} | {(k, 7) for k in (7, *range(500, 900))}
 
 
