@@ -76,8 +76,8 @@ def similar(rows: pa.Table, a: np.ndarray, b: np.ndarray, least: float) -> np.nd
 def repeated_passages(spark: SparkSession, docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Paragraphs of ``docs`` (``doc_id, text``) that other documents have too.
 
-    A first pass counts the MinHash of each band and keeps those that occur
-    more than once.  A second pass picks out the paragraphs with such a value.
+    A first pass counts in how many texts the MinHash of each band occurs and
+    keeps those that have several.  A second pass picks out the paragraphs with such a value.
     Equal paragraphs become one; different ones that collide in a band are
     linked if they share ``min_similarity`` of their five-word shingles.  Each
     connected group found in two or more documents is a passage.  The document
@@ -93,7 +93,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_similarity: floa
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            yield pa.record_batch([pa.array(paragraphs(texts).bands.ravel().view(np.int64))], names=["band"])
+            found = paragraphs(texts)
+            band, text = found.bands.ravel(), np.repeat(found.text, BANDS)
+            # Once per text: its own paragraphs overlap and share values.
+            order = np.lexsort((band, text))
+            band, text = band[order], text[order]
+            first = np.ones(len(band), bool)
+            first[1:] = (band[1:] != band[:-1]) | (text[1:] != text[:-1])
+            yield pa.record_batch([pa.array(band[first].view(np.int64))], names=["band"])
 
     slim = docs.select("doc_id", "text")
     repeated = slim.mapInArrow(keys, "band long").groupBy("band").count().where("count > 1").select("band")

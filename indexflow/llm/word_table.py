@@ -29,15 +29,21 @@ DOCUMENTS = 1 << 30
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Integers below 2**32, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    """Integers below 2**32, compressed with their low halves first."""
+    halves = np.ascontiguousarray(numbers.astype("<u4").view("<u2").reshape(-1, 2).T)
+    return squeezed(halves.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(stretched(data), "<u2").reshape(2, -1).T).view("<u4").ravel()
+
+
+def squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def stretched(data: bytes) -> bytes:
+    return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 def cut_blocks(docs: DataFrame, buckets: int) -> DataFrame:
@@ -56,19 +62,19 @@ def cut_blocks(docs: DataFrame, buckets: int) -> DataFrame:
             places = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[places])) + 1
             groups = [g for g in np.split(places, cuts) if len(g)]
-            schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.string())), ("numbers", pa.binary()), ("doc_ids", pa.list_(rows.schema.field("doc_id").type)), ("sizes", pa.binary())])
+            schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary()), ("doc_ids", pa.list_(rows.schema.field("doc_id").type)), ("sizes", pa.binary())])
             block = (part << 32) + number
             yield pa.RecordBatch.from_pylist(
                 [{"block": block, "bucket": DOCUMENTS, "numbers": packed(rank[words.codes]), "doc_ids": rows.column("doc_id").to_pylist(), "sizes": packed(np.diff(words.bounds))}], schema
             )
             for group in groups:
                 yield pa.record_batch(
-                    [pa.array([block]), pa.array([int(bucket[group[0]])], pa.int32()), pa.ListArray.from_arrays([0, len(group)], vocabulary.take(pa.array(group))), pa.array([packed(group)]), pa.nulls(1, schema[4].type), pa.nulls(1, pa.binary())],
+                    [pa.array([block]), pa.array([int(bucket[group[0]])], pa.int32()), pa.array([squeezed("\n".join(vocabulary.take(pa.array(group)).to_pylist()).encode())]), pa.array([packed(np.diff(group, prepend=0))]), pa.nulls(1, schema[4].type), pa.nulls(1, pa.binary())],
                     schema=schema,
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"block long, bucket int, words array<string>, numbers binary, doc_ids array<{id_type}>, sizes binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"block long, bucket int, words binary, numbers binary, doc_ids array<{id_type}>, sizes binary")
 
 
 def encode_words(words: DataFrame, definition: str) -> DataFrame:
@@ -76,18 +82,16 @@ def encode_words(words: DataFrame, definition: str) -> DataFrame:
 
     def encoded(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
-        lists = table.column("words").combine_chunks()
-        flat = lists.flatten().dictionary_encode()
+        lists = [stretched(w.as_py()).decode().split("\n") for w in table.column("words")]
+        flat = pa.array([w for words in lists for w in words], pa.string()).dictionary_encode()
         ids, lengths = word_encoder(definition).encode(flat.dictionary.to_pylist())
-        starts, codes = run_starts(lengths), flat.indices.to_numpy()
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        for k in range(len(lists)):
-            own = codes[bounds[k] : bounds[k + 1]]
+        starts, codes, done = run_starts(lengths), flat.indices.to_numpy(), 0
+        for k, words in enumerate(lists):
+            own = codes[done : done + len(words)]
+            done += len(words)
             joined, _ = ragged_take(ids, starts, lengths, own)
-            yield pa.record_batch(
-                [table.column("block").slice(k, 1).combine_chunks(), table.column("bucket").slice(k, 1).combine_chunks(), table.column("numbers").slice(k, 1).combine_chunks(), pa.array([packed(lengths[own])]), pa.array([packed(joined)])],
-                names=["block", "bucket", "numbers", "lengths", "ids"],
-            )
+            row = table.slice(k, 1).combine_chunks().select(["block", "bucket", "numbers"])
+            yield from row.append_column("lengths", pa.array([packed(lengths[own])])).append_column("ids", pa.array([packed(joined)])).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -134,7 +138,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, tokenizer: str) -> D
         for batch in batches:
             for row in batch.to_pylist():
                 if row["bucket"] != DOCUMENTS:
-                    numbers.append(unpacked(row["numbers"]))
+                    numbers.append(np.cumsum(unpacked(row["numbers"]), dtype=np.int64))
                     lengths.append(unpacked(row["lengths"]))
                     joined.append(unpacked(row["ids"]))
                     continue
