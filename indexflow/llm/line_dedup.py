@@ -19,8 +19,17 @@ def line_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def spread_lines(spark: SparkSession, docs: DataFrame, min_sites: int = 8) -> DataFrame:
-    """Lines of ``docs`` (``doc_id, text, source``) found on at least ``min_sites`` sites.
+def site_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every visible line of ``docs`` (``doc_id, text, source``): ``doc_id, site, line, before`` (hashes; before: the line above it)."""
+    hashed = F.transform(F.split("text", "\n"), line_hash)
+    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), hashed.alias("h"))
+    pairs = F.transform("h", lambda h, i: F.struct(h.alias("line"), F.coalesce(F.get("h", i - 1), F.lit(0).cast("long")).alias("before")))
+    lines = lines.select("doc_id", "site", F.explode(pairs).alias("x")).select("doc_id", "site", "x.line", "x.before")
+    return stored(spark, lines.where("line is not null"), "lines")
+
+
+def spread_lines(spark: SparkSession, lines: DataFrame, min_sites: int = 8) -> DataFrame:
+    """Those of the ``lines`` from :func:`site_lines` that stand on at least ``min_sites`` sites.
 
     The line must also follow at least as many different lines: one that
     always keeps its neighbour belongs to copies of whole documents, which are
@@ -30,11 +39,6 @@ def spread_lines(spark: SparkSession, docs: DataFrame, min_sites: int = 8) -> Da
 
     Returns ``line`` (hash), ``sites``, ``first_doc`` (smallest ``doc_id``).
     """
-    hashed = F.transform(F.split("text", "\n"), line_hash)
-    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), hashed.alias("h"))
-    pairs = F.transform("h", lambda h, i: F.struct(h.alias("line"), F.coalesce(F.get("h", i - 1), F.lit(0).cast("long")).alias("before")))
-    lines = lines.select("doc_id", "site", F.explode(pairs).alias("x")).select("doc_id", "site", "x.line", "x.before").where("line is not null")
-    lines = stored(spark, lines, "lines")
     # A line must occur often enough at all before it is worth a sketch.
     often = lines.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_sites)
     often = stored(spark, often, "repeated-lines")
@@ -63,9 +67,9 @@ def drop_spread_lines(spark: SparkSession, docs: DataFrame, min_sites: int = 8)
     are carried along.  A ``docs`` column called ``n_removed_lines`` is
     replaced.
     """
-    spread = stored(spark, spread_lines(spark, docs, min_sites), "spread-lines")
-    hits = docs.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_hash))).alias("line"))
-    hits = hits.join(spread, "line").where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_set("line").alias("spread_lines"))
+    lines = site_lines(spark, docs)
+    spread = stored(spark, spread_lines(spark, lines, min_sites), "spread-lines")
+    hits = lines.join(spread, "line").where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_set("line").alias("spread_lines"))
     whole = docs.select("doc_id", "text", F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("spread_lines", line_hash(line)), F.lit(False)))

@@ -126,4 +126,6 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_similarity: floa
     joined = connected_components(spark, links, "paragraph-groups").select(F.col("node").alias("content"), F.col("component").alias("passage"))
     members = found.select("doc_id", "first_word", "last_word", "content").join(joined, "content", "left").withColumn("passage", F.coalesce("passage", "content")).drop("content")
     spread = members.select("passage", "doc_id").distinct().groupBy("passage").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("keeper")).where("n_docs > 1")
+    # Read from files, the short side lets Spark split the rows of a very common passage over tasks.
+    spread = stored(spark, spread, "passage-spread")
     return members.join(spread, "passage").select("doc_id", "first_word", "last_word", "passage", "n_docs", (F.col("doc_id") != F.col("keeper")).alias("removed"))

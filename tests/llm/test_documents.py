@@ -52,7 +52,8 @@ def test_spread_lines_are_removed_from_all_but_the_first(spark):
 @pytest.mark.parametrize("sites", [9, 10, 11])
 def test_site_counts_near_the_limit_are_exact(spark, sites):
     texts = [f"{prose(k, 9)}\nshared line\n{prose(99 + k, 9)}" for k in range(40)]
-    spread = line_dedup.spread_lines(spark, documents(spark, texts, [f"site{k % sites}" for k in range(40)]), min_sites=10).collect()
+    lines = line_dedup.site_lines(spark, documents(spark, texts, [f"site{k % sites}" for k in range(40)]))
+    spread = line_dedup.spread_lines(spark, lines, min_sites=10).collect()
     assert [r["sites"] for r in spread] == ([sites] if sites >= 10 else [])
 
 
