@@ -2,8 +2,7 @@
 
 These are projections only (no shuffle); ``keep_last`` is a hash
 aggregation combined map-side, so a key repeated many times is reduced inside
-each map task, and ``lag_in_buckets`` never holds more than one bucket of a key
-in a window.
+each map task.
 """
 
 from __future__ import annotations
@@ -54,27 +53,3 @@ def keep_last(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(order, F.struct(*others))).alias("_row"))
     return best.select(*keys, "_row.*").select(*df.columns)
-
-
-def lag_in_buckets(df: DataFrame, key: str, order: str, bucket: Column, value: str, out: str) -> DataFrame:
-    """``df`` with ``out`` = the ``value`` of the key's previous row by ``order``.
-
-    Equal to ``lag(value)`` over ``partitionBy(key).orderBy(order)`` for an
-    ``order`` unique within each key, but the window runs per ``(key, bucket)``,
-    where ``bucket`` is a coarse non-decreasing function of ``order`` (a year,
-    a block of days).  The first row of a bucket takes the last value of the
-    key's latest earlier non-empty bucket, read from a per-``(key, bucket)``
-    aggregate that has one row per bucket.  So however many rows one key holds,
-    no task sorts more than one bucket of it.  The join and the window share
-    the ``(key, bucket)`` distribution, so the rows are shuffled once.
-    """
-    b = df.withColumn("_bucket", bucket)
-    last = b.groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_last"))
-    carry = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry"))
-    w = Window.partitionBy(key, "_bucket").orderBy(order)
-    # Every (key, bucket) has a carry row; a left join keeps rows with a NULL
-    # bucket and adds no inferred filter, so both branches read and shuffle the
-    # input the same way and Spark reuses that exchange.
-    joined = b.join(carry, [key, "_bucket"], "left")
-    prev = F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag(value).over(w))
-    return joined.select(*df.columns, prev.alias(out))

@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexflow.functions.scalars import VALUE_FIELDS, date_lit, nan_to_null, wholly_empty
-from indexflow.operators.frames import lag_in_buckets
-from indexflow.operators.joins import bounded_broadcast
-
-# Trading days per window bucket when finding a symbol's previous bar.
-DAY_BLOCK = 64
 
 
 def late_bars(bars: DataFrame) -> DataFrame:
@@ -78,25 +73,14 @@ def missing_bars(current: DataFrame, symbols: DataFrame, start: dt.date | str, e
     in_window = (F.col("trade_date") >= lo) & (F.col("trade_date") <= hi)
     calendar = current.where(in_window).select("trade_date").distinct()
     calendar = calendar.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("day_no"))
-    calendar = bounded_broadcast(calendar.persist())
+    calendar = calendar.persist()
     n_days = calendar.agg(F.max("day_no")).first()[0] or 0
 
-    sym = current.join(symbols.select("symbol"), "symbol", "left_semi")
-    spans = sym.groupBy("symbol").agg(
-        F.max(F.when(F.col("trade_date") < lo, 1)).alias("before"),
-        F.max(F.when(F.col("trade_date") > hi, 1)).alias("after"),
-    )
-    marks = (
-        sym.where(in_window)
-        .join(calendar, "trade_date", "inner")
-        .select("symbol", "day_no")
-        .unionByName(spans.where(F.col("before").isNotNull()).select("symbol", F.lit(0).alias("day_no")))
-        .unionByName(spans.where(F.col("after").isNotNull()).select("symbol", F.lit(n_days + 1).alias("day_no")))
-    )
-    block = F.floor(F.col("day_no") / F.lit(DAY_BLOCK))
-    gaps = lag_in_buckets(marks, "symbol", "day_no", block, "day_no", "prev").select(
-        "symbol", "prev", F.col("day_no").alias("cur")
-    ).where(F.col("cur") - F.col("prev") > 1)
+    numbered = current.join(symbols.select("symbol"), "symbol", "left_semi").join(calendar, "trade_date", "left")
+    day_no = F.when(F.col("trade_date") < lo, 0).when(F.col("trade_date") > hi, n_days + 1).otherwise(F.col("day_no"))
+    marks = numbered.select("symbol", day_no.alias("cur"))
+    previous = F.lag("cur").over(Window.partitionBy("symbol").orderBy("cur"))
+    gaps = marks.select("symbol", "cur", previous.alias("prev")).where(F.col("cur") - F.col("prev") > 1)
     missing = gaps.select("symbol", F.explode(F.sequence(F.col("prev") + 1, F.col("cur") - 1)).alias("day_no"))
     return missing.join(calendar, "day_no", "inner").select("symbol", "trade_date")
 

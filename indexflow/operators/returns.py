@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexflow.functions.scalars import final_price, finite_or_null, percent_return, wholly_empty
-from indexflow.operators.frames import lag_in_buckets
-from indexflow.operators.joins import bounded_broadcast
 
 
 def company_returns(prices: DataFrame) -> DataFrame:
@@ -31,17 +29,16 @@ def company_returns(prices: DataFrame) -> DataFrame:
     )
 
 
-def sector_means(returns: DataFrame, sectors: DataFrame, checked: bool = False) -> DataFrame:
+def sector_means(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """Unweighted mean of rounded company returns per ``(year, sector)``.
 
     ``sectors`` maps each symbol to one sector (a snapshot).  NULL sectors are
     dropped; NULL returns are skipped; a sector whose returns are all NULL
     keeps a NULL row.  The mean is taken over whole hundredths and rounded
-    half to even.  ``checked`` says the caller has already sized (and marked)
-    ``sectors`` for broadcast.
+    half to even.
     """
     dim = sectors.select("symbol", "sector").where(F.col("sector").isNotNull())
-    joined = returns.join(dim if checked else bounded_broadcast(dim), "symbol", "inner")
+    joined = returns.join(dim, "symbol", "inner")
     hundredths = F.rint(F.col("ytd_return_pct") * F.lit(100.0))
     return joined.groupBy("year", "sector").agg(
         (F.rint(F.avg(hundredths)) / F.lit(100.0) + F.lit(0.0)).alias("ytd_return_pct")
@@ -66,24 +63,22 @@ def sector_means_by_run(returns: DataFrame, snapshots: DataFrame) -> DataFrame:
 def daily_series(prices: DataFrame) -> DataFrame:
     """Running YTD return of every bar against the symbol's first bar of that year.
 
-    The per-(symbol, year) base is a small aggregate joined back with a
-    size-checked broadcast, so the bar table itself is never shuffled.
+    The base is taken over the bars of one symbol and year, some 250 rows, so
+    the bars are read and shuffled once.
     """
-    bases = prices.groupBy("symbol", "year").agg(F.min_by("final_price", "trade_date").alias("base"))
-    joined = prices.join(bounded_broadcast(bases), ["symbol", "year"], "inner")
-    return joined.select("symbol", "trade_date", percent_return("final_price", "base").alias("ytd_return_pct"))
+    base = F.min_by("final_price", "trade_date").over(Window.partitionBy("symbol", "year"))
+    return prices.withColumn("base", base).select("symbol", "trade_date", percent_return("final_price", "base").alias("ytd_return_pct"))
 
 
 def pct_change(prices: DataFrame) -> DataFrame:
     """Change of each bar's final price against the symbol's previous bar, at 2 places.
 
-    The previous bar is found per ``(symbol, year)``, with the year's first bar
-    reaching back to the symbol's last bar of an earlier year, so a symbol with
-    a long history is never sorted in one task.
+    The price table has one bar per symbol and trading day, so the bars of one
+    symbol are few, however often it was sent, and are read once.
     """
-    prices = prices.select("symbol", "trade_date", "final_price")
-    with_prev = lag_in_buckets(prices, "symbol", "trade_date", F.year("trade_date"), "final_price", "_prev")
-    return with_prev.select("symbol", "trade_date", "final_price", percent_return("final_price", "_prev").alias("pct_change"))
+    previous = F.lag("final_price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    with_previous = prices.select("symbol", "trade_date", "final_price", previous.alias("previous"))
+    return with_previous.select("symbol", "trade_date", "final_price", percent_return("final_price", "previous").alias("pct_change"))
 
 
 def return_percentiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -113,8 +108,8 @@ def performance_rows(companies: DataFrame, ytd_company: DataFrame, ytd_sector: D
     )
     sectors = ytd_sector.groupBy("year", "sector").agg(F.max(finite_or_null("ytd_return_pct")).alias("sector_return_pct"))
     rows = ytd_company.select("year", "symbol", finite_or_null("ytd_return_pct").alias("ytd_return_pct"))
-    with_names = rows.join(bounded_broadcast(names), "symbol", "left")
-    out = with_names.join(bounded_broadcast(sectors), ["year", "sector"], "left")
+    with_names = rows.join(names, "symbol", "left")
+    out = with_names.join(sectors, ["year", "sector"], "left")
     return out.select("year", "symbol", "name", "sector", "ytd_return_pct", "sector_return_pct")
 
 
@@ -170,7 +165,7 @@ def returns_as_seen_by_runs(bars: DataFrame, run_days: DataFrame) -> DataFrame:
     spread = states.where(F.col("eff") <= year_end).select(
         "symbol", "year", F.explode(F.sequence(F.col("eff"), until)).alias("run_day"), "first", "last"
     )
-    calendar = bounded_broadcast(run_days.select("run_day").distinct())
+    calendar = run_days.select("run_day").distinct()
     return spread.join(calendar, "run_day", "inner").select(
         "run_day", F.col("year").cast("int").alias("year"), "symbol", percent_return("last", "first").alias("ytd_return_pct")
     )

@@ -28,7 +28,6 @@ from indexflow.functions.scalars import as_date, date_lit, parse_legacy_date
 from indexflow.operators import bars as B
 from indexflow.operators import constituents as C
 from indexflow.operators import returns as R
-from indexflow.operators.joins import bounded_broadcast
 from indexflow.plans.listing import Listing
 from indexflow.sources import store as S
 from indexflow.sources.tables import SourceTables
@@ -75,7 +74,7 @@ def import_legacy_stores(store: S.TableStore, src: SourceTables, tables=("compan
 
 def snapshot_bars(bars: DataFrame, snap: DataFrame) -> DataFrame:
     """Bars of snapshot symbols only (a semi-join against the bounded snapshot)."""
-    return bars.join(bounded_broadcast(snap.select("symbol")), "symbol", "left_semi")
+    return bars.join(snap.select("symbol"), "symbol", "left_semi")
 
 
 def ytd_company_returns(bars: DataFrame, snap: DataFrame, as_of: dt.date | str) -> DataFrame:

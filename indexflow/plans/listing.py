@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexflow.functions.scalars import end_of_day
 from indexflow.operators import constituents as C
 from indexflow.sources.html_tables import extract_tables
 
@@ -42,3 +43,12 @@ class Listing:
 
     def status_report(self) -> DataFrame:
         return self.status.select("page_id", "index_code", "fetched_at", "status", "n_rows")
+
+
+def snapshot_of(pages: DataFrame, as_of: dt.date, strict: bool = True) -> DataFrame:
+    """The constituent universe on ``as_of``; only pages fetched by then are parsed.
+
+    Without any valid page it raises, or is empty if not ``strict``.
+    """
+    fetched = pages.where((F.col("http_status") == 200) & (F.col("fetched_at") < end_of_day(as_of)))
+    return Listing(fetched).snapshot(as_of, strict)

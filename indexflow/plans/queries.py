@@ -19,7 +19,7 @@ from indexflow.operators import constituents as C
 from indexflow.operators import quality as Q
 from indexflow.operators import returns as R
 from indexflow.plans import daily as D
-from indexflow.plans.listing import Listing
+from indexflow.plans.listing import Listing, snapshot_of
 from indexflow.schemas import COMPANIES as COMPANIES_SCHEMA
 from indexflow.schemas import PRICE_COLUMNS
 from indexflow.session import new_work_dir
@@ -76,7 +76,7 @@ def clean_constituents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """The constituent universe on the run day."""
-    return _listing(spark, source_dir).snapshot(as_of)
+    return snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of, strict=False)
 
 
 def constituent_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def sync_companies(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DA
     src = SourceTables(spark, source_dir)
     store = S.TableStore(spark, new_work_dir(spark, "sync_companies"))
     D.import_legacy_stores(store, src, tables=("companies",))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     added = C.new_companies(snap, store.read(S.COMPANIES)).checkpoint()
     store.append(S.COMPANIES, added)
     return added
@@ -99,14 +99,14 @@ def sync_companies(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DA
 def load_audit(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Audit row: constituents extracted, companies added and their names."""
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     return C.audit(snap, C.new_companies(snap, src.company_store()))
 
 
 def stale_company_report(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Stored companies whose name or sector differs from the current list."""
     src = SourceTables(spark, source_dir)
-    return C.stale_companies(Listing(src.listing_pages()).snapshot(as_of), src.company_store())
+    return C.stale_companies(snapshot_of(src.listing_pages(), as_of), src.company_store())
 
 
 def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def duplicate_bar_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_bar_report(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Snapshot symbols with no bar on a trading day inside their own bar span."""
     current = B.current_versions(_bars(spark, source_dir)).select("symbol", "trade_date")
-    snap = _listing(spark, source_dir).snapshot(as_of)
+    snap = snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of)
     return Q.missing_bars(current, snap, dt.date(as_of.year, 1, 1), as_of)
 
 
@@ -345,18 +345,18 @@ def price_store_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ytd_return_by_company(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Company YTD returns on the run day."""
-    snap = _listing(spark, source_dir).snapshot(as_of)
+    snap = snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of)
     return D.ytd_company_returns(_bars(spark, source_dir), snap, as_of)
 
 
 def ytd_return_by_sector(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Sector means of company YTD returns on the run day."""
-    snap = _listing(spark, source_dir).snapshot(as_of)
+    snap = snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of)
     return R.sector_means(D.ytd_company_returns(_bars(spark, source_dir), snap, as_of), snap)
 
 
 def _history(spark: SparkSession, source_dir: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    snap = _listing(spark, source_dir).snapshot(as_of)
+    snap = snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of)
     prices = B.price_table(D.snapshot_bars(_bars(spark, source_dir), snap))
     return R.company_returns(prices), snap
 
@@ -374,7 +374,7 @@ def sector_return_history(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 def ytd_return_daily_series(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Running YTD return per symbol on every trading day."""
-    snap = _listing(spark, source_dir).snapshot(as_of)
+    snap = snapshot_of(SourceTables(spark, source_dir).listing_pages(), as_of)
     return R.daily_series(B.price_table(D.snapshot_bars(_bars(spark, source_dir), snap)))
 
 
@@ -402,7 +402,7 @@ def _seeded(spark: SparkSession, source_dir: str, label: str, tables) -> tuple[S
 def upsert_company_ytd(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Merge the run's company returns into the stored table by (year, symbol)."""
     store, src = _seeded(spark, source_dir, "upsert_company_ytd", ("ytd_company",))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     store.upsert(S.YTD_COMPANY, D.ytd_company_returns(src.price_bars(), snap, as_of))
     return store.read(S.YTD_COMPANY)
 
@@ -410,7 +410,7 @@ def upsert_company_ytd(spark: SparkSession, source_dir: str, as_of: dt.date = RU
 def upsert_sector_ytd(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Merge the run's sector returns into the stored table by (year, sector)."""
     store, src = _seeded(spark, source_dir, "upsert_sector_ytd", ("ytd_sector",))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     company = D.ytd_company_returns(src.price_bars(), snap, as_of)
     store.upsert(S.YTD_SECTOR, R.sector_means(company, snap))
     return store.read(S.YTD_SECTOR)
@@ -419,7 +419,7 @@ def upsert_sector_ytd(spark: SparkSession, source_dir: str, as_of: dt.date = RUN
 def append_daily_prices(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Add the run day's bars to the stored price history, replacing that day's rows."""
     store, src = _seeded(spark, source_dir, "append_daily_prices", ("prices",))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     day = D.snapshot_bars(B.run_day_prices(src.price_bars(), as_of), snap).withColumn("year", F.lit(as_of.year))
     store.upsert(S.PRICES, day)
     return store.read(S.PRICES).select(*PRICE_COLUMNS)
@@ -428,7 +428,7 @@ def append_daily_prices(spark: SparkSession, source_dir: str, as_of: dt.date = R
 def backfill_history(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Load the whole history at once and upsert company and sector returns for every year."""
     store, src = _seeded(spark, source_dir, "backfill_history", ("ytd_company", "ytd_sector"))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     store.overwrite(S.PRICES, B.price_table(D.snapshot_bars(src.price_bars(), snap)))
     company = R.company_returns(store.read(S.PRICES)).persist()
     store.upsert(S.YTD_COMPANY, company)

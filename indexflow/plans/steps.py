@@ -21,9 +21,8 @@ from indexflow.operators import bars as B
 from indexflow.operators import constituents as C
 from indexflow.operators import frames as Fr
 from indexflow.operators import returns as R
-from indexflow.operators.joins import bounded_broadcast
 from indexflow.plans import daily as D
-from indexflow.plans.listing import Listing
+from indexflow.plans.listing import Listing, snapshot_of
 from indexflow.session import new_work_dir
 from indexflow.sources import legacy_csv as L
 from indexflow.sources import store as S
@@ -54,7 +53,7 @@ def price_history_scan(spark: SparkSession, source_dir: str, as_of: dt.date = RU
     and the date range reaches the Parquet scan as a pushed filter.
     """
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     ytd = B.year_to_date(B.landed_by(src.price_bars(), as_of), as_of)
     current = B.current_versions(D.snapshot_bars(ytd, snap))
     return current.select("trade_date", "symbol", "open", "high", "low", "close", "volume", "adj_close")
@@ -69,7 +68,7 @@ def csv_overwrite(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY
     src = SourceTables(spark, source_dir)
     folder = f"{new_work_dir(spark, 'csv_overwrite')}/companies_csv"
     L.write_csv(src.company_store().select(*COMPANY_COLUMNS), folder, schemas.LEGACY_COMPANY_HEADER)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     L.write_csv(snap.select(*COMPANY_COLUMNS), folder, schemas.LEGACY_COMPANY_HEADER, mode="overwrite")
     return L.read_checked(spark, folder, schemas.LEGACY_COMPANY_HEADER, [T.StringType()] * 3)
 
@@ -85,7 +84,7 @@ def csv_append(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -
     folder = f"{new_work_dir(spark, 'csv_append')}/companies_csv"
     stored = src.company_store().select(*COMPANY_COLUMNS).toDF(*schemas.LEGACY_COMPANY_HEADER)
     L.append_csv(spark, stored, folder)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     added = C.new_companies(snap, src.company_store()).select(
         F.col("sector").alias("Sector"), F.col("name").alias("Nombre"), F.col("symbol").alias("Simbolo")
     )
@@ -169,9 +168,9 @@ def semi_join_universe(spark: SparkSession, source_dir: str, as_of: dt.date = RU
     against the bounded snapshot; no snapshot column is added.
     """
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     current = B.current_versions(src.price_bars())
-    return current.join(bounded_broadcast(snap.select("symbol")), "symbol", "left_semi").select(
+    return current.join(snap.select("symbol"), "symbol", "left_semi").select(
         "symbol", "trade_date", "landed_at", "close", "adj_close"
     )
 
@@ -186,7 +185,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY
     src = SourceTables(spark, source_dir)
     store = S.TableStore(spark, new_work_dir(spark, "upsert_by_key"))
     D.import_legacy_stores(store, src, tables=("prices",))
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     start = dt.date(as_of.year, 1, 1)
     year_prices = B.price_table(D.snapshot_bars(src.price_bars(), snap), as_of, start, as_of)
     store.upsert(S.PRICES, year_prices, touched=[as_of.year])
@@ -201,7 +200,7 @@ def non_empty_gate(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DA
     with ``limit(1)``: the answer needs one row, not a count.
     """
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     companies = C.new_companies(snap, src.company_store()).limit(1).select(F.lit("new_companies").alias("delta"))
     prices = D.snapshot_bars(B.run_day_prices(src.price_bars(), as_of), snap).limit(1).select(
         F.lit("run_day_prices").alias("delta")
@@ -221,7 +220,7 @@ def percent_return(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DA
     price is missing or the first is 0.
     """
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     prices = B.price_table(D.snapshot_bars(src.price_bars(), snap))
     ends = prices.groupBy("year", "symbol").agg(
         F.min_by("final_price", "trade_date").alias("first_price"),
@@ -236,7 +235,7 @@ def percent_return(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DA
 def prepend_constant(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """The run year's company returns, computed per symbol, with the constant ``year`` put first."""
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     ytd = B.year_to_date(B.landed_by(src.price_bars(), as_of), as_of)
     prices = B.normalize(B.current_versions(D.snapshot_bars(ytd, snap))).drop("year")
     by_symbol = prices.groupBy("symbol").agg(
@@ -248,9 +247,9 @@ def prepend_constant(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_
 def inner_join_sector(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """The run's company returns with each company's name and sector; unmatched rows on either side drop out."""
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     returns = D.ytd_company_returns(src.price_bars(), snap, as_of)
-    names = bounded_broadcast(snap.select(*COMPANY_COLUMNS))
+    names = snap.select(*COMPANY_COLUMNS)
     return returns.join(names, "symbol", "inner").select("year", "symbol", "name", "sector", "ytd_return_pct")
 
 
@@ -262,7 +261,7 @@ def dedup_keep_last(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_D
     NULL.
     """
     src = SourceTables(spark, source_dir)
-    snap = Listing(src.listing_pages()).snapshot(as_of)
+    snap = snapshot_of(src.listing_pages(), as_of)
     stored = R.clean_stored_returns(src.ytd_company_store(), "symbol").withColumn("_seq", F.lit(0))
     run = D.ytd_company_returns(src.price_bars(), snap, as_of).withColumn("_seq", F.lit(1))
     both = stored.unionByName(run)

@@ -35,6 +35,15 @@ LISTING_PAGES = _schema(
     ("html", _S),
 )
 
+# Reported shares outstanding, one filing per row.
+SHARE_COUNTS = _schema(
+    ("report_id", _L),
+    ("symbol", _S),
+    ("report_date", T.DateType()),
+    ("filed_at", T.TimestampNTZType()),
+    ("shares", _L),
+)
+
 # Long bars in the provider-independent layout.
 BARS = _schema(
     ("trade_date", T.DateType()),

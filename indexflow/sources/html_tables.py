@@ -125,6 +125,14 @@ class _TableCapture(HTMLParser):
     def handle_pi(self, data):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![foo]>``, which the standard parser refuses, are skipped."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     def unknown_decl(self, data):
         self._flush()
         if data.startswith("CDATA["):
@@ -132,32 +140,30 @@ class _TableCapture(HTMLParser):
             self._flush()
 
 
-def _descendants(node: _Node, name: str):
-    for child in node.children:
+def _contents(node: _Node):
+    """Everything below ``node`` in document order; a loop, as unclosed tags nest without limit."""
+    waiting = node.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        yield child
         if isinstance(child, _Node):
-            if child.name == name:
-                yield child
-            yield from _descendants(child, name)
+            waiting.extend(reversed(child.children))
 
 
-def _text(node: _Node) -> str:
-    parts: list[str] = []
+def _descendants(node: _Node, name: str):
+    return (child for child in _contents(node) if isinstance(child, _Node) and child.name == name)
 
-    def walk(n: _Node) -> None:
-        for child in n.children:
-            if isinstance(child, str):
-                s = child.strip()
-                if s:
-                    parts.append(s)
-            else:
-                walk(child)
 
-    walk(node)
-    return "".join(parts)
+def _text(node: _Node) -> str:
+    return "".join(child.strip() for child in _contents(node) if isinstance(child, str))
 
 
 def parse_table(html: str | None, table_id: str) -> tuple[bool, list[str] | None, list[dict] | None]:
-    """(found, header texts of the first row, body rows) of one page."""
+    """(found, header texts of the first row, body rows) of one page.
+
+    A page that the parser cannot read at all counts as one without the table,
+    so it gets a status like any other page.
+    """
     if html is None:
         return False, None, None
     parser = _TableCapture(table_id)
@@ -166,6 +172,8 @@ def parse_table(html: str | None, table_id: str) -> tuple[bool, list[str] | None
         parser.close()
     except _TableDone:
         pass
+    except (AssertionError, ValueError):
+        return False, None, None
     root = parser.root
     if root is None:
         return False, None, None

@@ -20,6 +20,8 @@ from indexflow import schemas
 from indexflow.functions.scalars import parse_legacy_date
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8", "multiLine": "false"}
+# Without these Spark trims text when it writes.
+CSV_OPTIONS |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _text_schema(header: list[str], types: list[T.DataType]) -> T.StructType:
@@ -45,6 +47,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def check_headers(spark: SparkSession, path: str, header: list[str]) -> None:
+    """Raise unless the first line of every CSV file at ``path`` is exactly ``header``."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select("value", "_metadata.file_path", place.alias("place"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    wrong = first.where(F.regexp_replace("line", '[\ufeff"\r]', "") != ",".join(header)).first()
+    if wrong:
+        raise ValueError(f"header {wrong['line']!r} of {wrong['file_path']} differs from {header}")
+
+
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """The header row of the CSV files at ``path`` as Spark reads it (first file)."""
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -71,9 +83,7 @@ def import_legacy_prices(spark: SparkSession, path: str) -> DataFrame:
     parsed as month/day/year text (or ISO), other fields keep the values
     written in the file.
     """
-    found = header_of(spark, path)
-    if found != schemas.LEGACY_PRICE_HEADER:
-        raise ValueError(f"legacy price CSV header {found} differs from {schemas.LEGACY_PRICE_HEADER}")
+    check_headers(spark, path, schemas.LEGACY_PRICE_HEADER)
     raw = read_checked(spark, path, schemas.LEGACY_PRICE_HEADER, LEGACY_PRICE_TYPES)
     fecha, simbolo, o, h, lo, c, v, adj, fin = (F.col(f"`{n}`") for n in schemas.LEGACY_PRICE_HEADER)
     return raw.select(

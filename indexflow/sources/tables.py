@@ -58,3 +58,6 @@ class SourceTables:
 
     def ytd_sector_store(self) -> DataFrame:
         return self._read("ytd_sector_store", schemas.YTD_SECTOR)
+
+    def share_counts(self) -> DataFrame:
+        return self._read("share_counts", schemas.SHARE_COUNTS)

@@ -153,25 +153,6 @@ def test_unpivot_panel_and_single_symbol(spark):
     assert tagged.first().symbol == "QZX" and tagged.where(F.col("adj_close").isNull()).count() == 1
 
 
-def test_lag_in_buckets_equals_a_plain_lag_per_key(spark):
-    from indexflow.operators.frames import lag_in_buckets
-
-    # A hot key over many buckets with gaps, NULL values, a one-row key and a
-    # key whose only rows sit in one bucket.
-    rng = random.Random(7)
-    rows = [("hot", d, None if d % 11 == 0 else float(d)) for d in sorted(rng.sample(range(0, 2000), 600))]
-    rows += [("one", 5, 1.5), ("tight", 3, 2.0), ("tight", 4, None), ("tight", 6, 3.0)]
-    df = spark.createDataFrame(rows, "k string, o int, v double")
-    got = lag_in_buckets(df, "k", "o", F.floor(F.col("o") / 64), "v", "prev").collect()
-    got = {(r.k, r.o): r.prev for r in got}
-    want = {}
-    for key in {r[0] for r in rows}:
-        mine = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
-        for i, r in enumerate(mine):
-            want[(key, r[1])] = mine[i - 1][2] if i else None
-    assert got == want
-
-
 def test_pct_change_reaches_back_across_years(spark):
     rows = [
         ("A", dt.date(2023, 12, 29), 10.0),

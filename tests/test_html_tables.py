@@ -103,3 +103,13 @@ def test_snapshot_prefers_latest_page_then_greatest_row(spark):
     }
     changes = {(r.page_id, r.symbol, r.change) for r in C.changes(listing.status, listing.clean_rows()).collect()}
     assert changes == {(4, "Z", "added"), (4, "X", "removed")}
+
+
+def test_odd_pages_are_read_without_stopping(spark):
+    head = "<table id=constituents><tr><th>Symbol</th></tr>"
+    unclosed = head + "".join(f"<tr><td>S{k}" for k in range(600))
+    nested = "<i>" * 5000 + head + "<b>" * 5000 + "<tr><td>A</td></tr></table>"
+    assert parse_table(unclosed, "constituents")[0] and parse_table(nested, "constituents")[0]
+    good = head + "<tr><td>A</td></tr></table>"
+    assert parse_table("<![foo]>" + good, "constituents") == parse_table(good, "constituents")
+    assert parse_table("<![foo", "constituents")[0] is False

@@ -76,3 +76,15 @@ def test_legacy_csv_round_trip_and_header_check(spark):
     legacy_csv.write_csv(df, bad, [h.lower() for h in schemas.LEGACY_PRICE_HEADER])
     with pytest.raises(ValueError):
         legacy_csv.import_legacy_prices(spark, bad)
+
+
+def test_csv_text_survives_and_every_header_is_checked(spark):
+    folder = f"{new_work_dir(spark, 'test_csv_text')}/companies"
+    rows = [("A ", ' "quoted", text ', "two\nlines"), ("NA", None, " x")]
+    df = spark.createDataFrame(rows, "Simbolo string, Nombre string, Sector string")
+    legacy_csv.write_csv(df, folder, df.columns)
+    assert {tuple(r) for r in legacy_csv.read_csv(spark, folder, df.schema).collect()} == set(rows)
+    legacy_csv.check_headers(spark, folder, df.columns)
+    legacy_csv.write_csv(df, folder, ["SIMBOLO", "Nombre", "Sector"], mode="append")
+    with pytest.raises(ValueError):
+        legacy_csv.check_headers(spark, folder, df.columns)
