@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexflow.llm.columnar import Words, coded, ragged_take, run_starts, stored, text_slices
+from indexflow.llm.columnar import SLICE_BYTES, Words, coded, ragged_take, run_starts, stored, text_slices
 from indexflow.llm.vocabularies import read_definition, word_encoder
 
 # A file is closed after the document that brings it to this many ids.
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         held, doc_ids, lengths = [], [], []
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=2 * SLICE_BYTES):
             ids, begins = encoded_texts(texts, definition, end_id)
             ids = ids.astype(np.uint16 if narrow else np.uint32)
             held.append(ids)

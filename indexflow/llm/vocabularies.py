@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Encodings that one Python worker keeps between tasks, about 60 MB.
-KEPT_WORDS = 300_000
+# Encodings that one Python worker keeps between tasks, about 150 MB.
+KEPT_WORDS = 700_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import random
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from indexflow.llm import language, token_files, word_table
 from indexflow.llm.queries import encoding_digests
-from indexflow.llm.vocabularies import tokenizer_path
+from indexflow.llm.vocabularies import read_definition, tokenizer_path, word_encoder
 from tests.llm.texts import documents, odd_documents, prose
 
 
@@ -65,6 +66,16 @@ def test_token_files_hold_all_ids_in_order(spark, texts, tmp_path):
     assert read == stream
 
 
+def test_single_words_are_encoded_like_the_tokenizer():
+    path, rng = tokenizer_path("byte_bpe_50k.json"), random.Random(4)
+    letters = [chr(c) for c in (10, *range(32, 127), *range(0xA1, 0x250))] + list("'s 't're _ 12²½ªº") * 20 + ["文", "\u2019"]
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 9))) for _ in range(20_000)] + ["a<|endoftext|>b"]
+    tokenizer, expected = Tokenizer.from_file(path), []
+    for word in words:
+        expected += tokenizer.encode(word, add_special_tokens=False).ids
+    assert word_encoder(read_definition(path)).encode(words)[0].tolist() == expected
+
+
 SYLLABLES = {"aa": ("le", "que", "ou", "eau", "re"), "bb": ("sch", "ung", "ein", "er", "te"), "cc": ("th", "ing", "er", "on", "ly")}
 
 
