@@ -29,17 +29,17 @@ DOCUMENTS = 1 << 30
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Integers below 2**32, compressed with their low halves first."""
-    halves = np.ascontiguousarray(numbers.astype("<u4").view("<u2").reshape(-1, 2).T)
-    return squeezed(halves.tobytes())
+    """Integers below 2**32, compressed with their lowest bytes first, then the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return squeezed(planes.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(stretched(data), "<u2").reshape(2, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(stretched(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def squeezed(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
 
 def stretched(data: bytes) -> bytes:
@@ -53,10 +53,13 @@ def cut_blocks(docs: DataFrame, buckets: int) -> DataFrame:
         part = TaskContext.get().partitionId()
         for number, (rows, texts) in enumerate(text_slices(batches, max_bytes=BLOCK_BYTES)):
             words = split_words(texts)
-            # Frequent words get small numbers, which compress well.
-            order = np.argsort(-np.bincount(words.codes, minlength=len(words.vocabulary)), kind="stable")
-            rank = np.empty(len(order), dtype=np.int64)
-            rank[order] = np.arange(len(order))
+            # Frequent words get small numbers, which compress well.  Words that
+            # occur once come last, in the order of the text, so all are written as 0.
+            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+            order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+            written = np.zeros(len(counts), dtype=np.int64)
+            repeated = np.count_nonzero(counts > 1)
+            written[order[:repeated]] = np.arange(1, repeated + 1)
             vocabulary = words.vocabulary.take(pa.array(order))
             bucket = pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(buckets) if len(order) else order
             places = np.argsort(bucket, kind="stable")
@@ -65,7 +68,7 @@ def cut_blocks(docs: DataFrame, buckets: int) -> DataFrame:
             schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary()), ("doc_ids", pa.list_(rows.schema.field("doc_id").type)), ("sizes", pa.binary())])
             block = (part << 32) + number
             yield pa.RecordBatch.from_pylist(
-                [{"block": block, "bucket": DOCUMENTS, "numbers": packed(rank[words.codes]), "doc_ids": rows.column("doc_id").to_pylist(), "sizes": packed(np.diff(words.bounds))}], schema
+                [{"block": block, "bucket": DOCUMENTS, "numbers": packed(written[words.codes]), "doc_ids": rows.column("doc_id").to_pylist(), "sizes": packed(np.diff(words.bounds))}], schema
             )
             for group in groups:
                 yield pa.record_batch(
@@ -147,7 +150,9 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, tokenizer: str) -> D
                 word_starts, word_lengths = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
                 word_starts[place], word_lengths[place] = run_starts(size), size
                 numbers, lengths, joined = [], [], []
-                codes, sizes = unpacked(row["numbers"]), unpacked(row["sizes"]).astype(np.int64)
+                codes, sizes = unpacked(row["numbers"]).astype(np.int64) - 1, unpacked(row["sizes"]).astype(np.int64)
+                once = np.flatnonzero(codes < 0)
+                codes[once] = len(place) - len(once) + np.arange(len(once))
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 first = 0
                 while first < len(sizes):
