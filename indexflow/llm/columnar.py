@@ -15,6 +15,8 @@ from indexflow.session import new_work_dir
 
 # Text handled at once in a task; a single longer document is handled alone.
 SLICE_BYTES = 12 << 20
+# Runs of values that are joined at once.
+JOINED_RUNS = 200_000
 
 
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -78,9 +80,12 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, cod
     """
     sizes = lengths[codes]
     bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    index = np.arange(bounds[-1], dtype=np.int64)
-    index += np.repeat(starts[codes] - bounds[:-1], sizes)
-    return values[index], bounds
+    joined = np.empty(bounds[-1], dtype=values.dtype)
+    for first in range(0, len(codes), JOINED_RUNS):
+        part = slice(first, min(first + JOINED_RUNS, len(codes)))
+        begin, end = bounds[part.start], bounds[part.stop]
+        joined[begin:end] = values[np.arange(begin, end) + np.repeat(starts[codes[part]] - bounds[part], sizes[part])]
+    return joined, bounds
 
 
 def run_starts(lengths: np.ndarray) -> np.ndarray:
