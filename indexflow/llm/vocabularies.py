@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 # Encodings that one Python worker keeps between tasks, about 150 MB.
 KEPT_WORDS = 700_000
+# Words that are encoded by one call.
+BATCH_WORDS = 10_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,9 +27,11 @@ def read_definition(path: str) -> str:
 
 
 class WordEncoder:
-    """Encodes strings one by one and remembers the first ``KEPT_WORDS`` of them."""
+    """Encodes strings one by one and remembers about the first ``KEPT_WORDS`` of them."""
 
     def __init__(self, definition: str):
+        # Spark runs one worker per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -35,14 +39,14 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the number of ids of each word."""
-        known, encode, runs = self.known, self.tokenizer.encode, []
-        for word in words:
-            run = known.get(word)
-            if run is None:
-                run = array("I", encode(word, add_special_tokens=False).ids).tobytes()
-                if len(known) < KEPT_WORDS:
-                    known[word] = run
-            runs.append(run)
+        known, others = self.known, {}
+        unknown = [word for word in words if word not in known]
+        for first in range(0, len(unknown), BATCH_WORDS):
+            batch = unknown[first : first + BATCH_WORDS]
+            kept = known if len(known) < KEPT_WORDS else others
+            for word, encoding in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                kept[word] = array("I", encoding.ids).tobytes()
+        runs = [known[word] if word in known else others[word] for word in words]
         lengths = np.fromiter(map(len, runs), dtype=np.int64, count=len(runs)) // 4
         return np.frombuffer(b"".join(runs), dtype=np.uint32), lengths
 
