@@ -47,6 +47,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def read_with_columns(spark: SparkSession, path: str, required: list[str], types: dict[str, T.DataType]) -> DataFrame:
+    """Read CSV files whose header has all ``required`` columns, and maybe more.
+
+    ``types`` gives the types of columns that are not text.  Raises if a
+    required column is missing or the files differ in their headers.
+    """
+    header = header_of(spark, path)
+    missing = [h for h in required if h not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
+    check_headers(spark, path, header)
+    return read_csv(spark, path, _text_schema(header, [types.get(h, T.StringType()) for h in header]))
+
+
 def check_headers(spark: SparkSession, path: str, header: list[str]) -> None:
     """Raise unless the first line of every CSV file at ``path`` is exactly ``header``."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())

@@ -95,22 +95,20 @@ class TableStore:
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the whole table."""
-        staged = self._stage(spec, self._conform(spec, df))
-        self._writer(spec, staged).mode("overwrite").save(self.path(spec))
-        _delete(self.spark, self._staging_root(spec))
+        self._replace(spec, self._conform(spec, df))
         self.writes += 1
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         self._writer(spec, self._conform(spec, df)).mode("append").save(self.path(spec))
         self.writes += 1
 
-    def _staging_root(self, spec: TableSpec) -> str:
-        return f"{self.root}/_staging/{spec.name}"
-
-    def _stage(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        path = f"{self._staging_root(spec)}/{uuid.uuid4().hex}"
-        self._writer(spec, df).mode("overwrite").save(path)
-        return self.spark.read.schema(spec.schema).parquet(path).select(*[f.name for f in spec.schema.fields])
+    def _replace(self, spec: TableSpec, df: DataFrame) -> None:
+        """Write ``df`` beside the table, then over it; the copy goes only once the table is complete."""
+        copy = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
+        self._writer(spec, df).save(copy)
+        staged = self.spark.read.schema(spec.schema).parquet(copy).select(*[f.name for f in spec.schema.fields])
+        self._writer(spec, staged).mode("overwrite").save(self.path(spec))
+        _delete(self.spark, copy)
 
     def upsert(self, spec: TableSpec, new: DataFrame, prefer: Column | None = None, touched: list | None = None) -> None:
         """Merge ``new`` into the table by key, rewriting only the touched partitions.
@@ -139,6 +137,5 @@ class TableStore:
             writer = self._writer(spec, merged).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").save(self.path(spec))
         else:
-            self._writer(spec, self._stage(spec, merged)).mode("overwrite").save(self.path(spec))
-            _delete(self.spark, self._staging_root(spec))
+            self._replace(spec, merged)
         self.writes += 1
