@@ -63,6 +63,10 @@ def paragraphs(texts: pa.Array) -> Paragraphs:
     return Paragraphs(owner[at], place[at], place[at + PARAGRAPH - 1] if len(at) else at, own, bands, content)
 
 
+def as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
+
 def similar(rows: pa.Table, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     """Whether the Jaccard similarity of the two sets of shingles is at least ``least``."""
     sets = rows.column("shingles").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
@@ -110,7 +114,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_similarity: floa
         for rows, texts in text_slices(batches):
             found = paragraphs(texts)
             kept = np.flatnonzero(may_hold(common, found.bands).any(axis=1))
-            lists = [pa.array(list(x[kept].view(np.int64)), pa.list_(pa.int64())) for x in (found.bands, found.shingles)]
+            # Half of each hash tells the few shingles of two paragraphs apart.
+            lists = [as_lists(found.bands[kept].view(np.int64)), as_lists((found.shingles[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32))]
             ids = rows.column("doc_id").take(pa.array(found.text[kept]))
             yield pa.record_batch(
                 [ids, pa.array(found.first[kept]), pa.array(found.last[kept]), pa.array(found.content[kept].view(np.int64)), *lists],
@@ -118,10 +123,20 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_similarity: floa
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    places = "first_word long, last_word long, content long, bands array<long>, shingles array<long>"
+    places = "first_word long, last_word long, content long, bands array<long>, shingles array<int>"
     found = stored(spark, slim.mapInArrow(candidates, f"doc_id {id_type}, {places}"), "paragraphs")
     contents = stored(spark, found.groupBy("content").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "paragraph-contents")
-    banded = contents.select("content", "shingles", F.explode("bands").alias("band"))
+    # Only paragraphs that share a band with a different one have to be compared.
+    colliding = hash_filter(contents.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1").select("band"))
+
+    def collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
+            row, band = np.nonzero(may_hold(colliding, bands))
+            content, shingles = (batch.column(name).take(pa.array(row)) for name in ("content", "shingles"))
+            yield pa.record_batch([content, shingles, pa.array(bands[row, band].view(np.int64))], names=["content", "shingles", "band"])
+
+    banded = contents.mapInArrow(collisions, "content long, shingles array<int>, band long")
     links = links_in_groups(banded, "band", "content", lambda rows, a, b: similar(rows, a, b, min_similarity))
     joined = connected_components(spark, links, "paragraph-groups").select(F.col("node").alias("content"), F.col("component").alias("passage"))
     members = found.select("doc_id", "first_word", "last_word", "content").join(joined, "content", "left").withColumn("passage", F.coalesce("passage", "content")).drop("content")
