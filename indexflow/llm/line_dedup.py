@@ -20,22 +20,20 @@ def line_hash(line: Column) -> Column:
 
 
 def site_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Every visible line of ``docs`` (``doc_id, text, source``): ``doc_id, site, line, before`` (hashes; before: the line above it)."""
-    hashed = F.transform(F.split("text", "\n"), line_hash)
+    """Every visible line of ``docs`` (``doc_id, text, source``): ``doc_id, site, copy, line`` (hashes; copy: all visible lines of the text)."""
+    hashed = F.filter(F.transform(F.split("text", "\n"), line_hash), lambda h: h.isNotNull())
     lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), hashed.alias("h"))
-    pairs = F.transform("h", lambda h, i: F.struct(h.alias("line"), F.coalesce(F.get("h", i - 1), F.lit(0).cast("long")).alias("before")))
-    lines = lines.select("doc_id", "site", F.explode(pairs).alias("x")).select("doc_id", "site", "x.line", "x.before")
-    return stored(spark, lines.where("line is not null"), "lines")
+    return stored(spark, lines.select("doc_id", "site", F.xxhash64("h").alias("copy"), F.explode("h").alias("line")), "lines")
 
 
 def spread_lines(spark: SparkSession, lines: DataFrame, min_sites: int = 8) -> DataFrame:
     """Those of the ``lines`` from :func:`site_lines` that stand on at least ``min_sites`` sites.
 
-    The line must also follow at least as many different lines: one that
-    always keeps its neighbour belongs to copies of whole documents, which are
-    not boilerplate.  Per line, one sketch counts sites and one counts
-    neighbours.  Sketches merge, so a very common line costs one small row per
-    task.  Lines whose estimate is near the threshold are counted exactly.
+    Copies of whole documents are not boilerplate: of texts with the same
+    visible lines, only the one with the smallest ``doc_id`` counts.  Per line,
+    a sketch counts the sites.  Sketches merge, so a very common line costs one
+    small row per task.  Lines whose estimate is near the threshold are counted
+    exactly.
 
     Returns ``line`` (hash), ``sites``, ``first_doc`` (smallest ``doc_id``).
     """
@@ -43,19 +41,14 @@ def spread_lines(spark: SparkSession, lines: DataFrame, min_sites: int = 8) -> D
     often = lines.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_sites)
     often = stored(spark, often, "repeated-lines")
     common = lines.join(often.select("line"), "line", "left_semi")
-    sketched = common.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"), F.hll_sketch_estimate(F.hll_sketch_agg("before", SKETCH_LOG2)).alias("contexts")
-    )
-    low, high = min_sites * (1 - UNSURE), min_sites * (1 + UNSURE)
-    sketched = stored(spark, sketched.where((F.col("sites") >= low) & (F.col("contexts") >= low)), "line-spread")
-    near = sketched.where((F.col("sites") <= high) | (F.col("contexts") <= high)).select("line")
-    unsure = common.join(near, "line", "left_semi")
-    exact = lambda c: unsure.select("line", c).distinct().groupBy("line").agg(F.count("*").alias(c))
-    settled = exact("site").join(exact("before"), "line").select("line", "site", "before")
-    judged = sketched.join(settled, "line", "left").select(
-        "line", F.coalesce("site", "sites").alias("sites"), F.coalesce("before", "contexts").alias("contexts")
-    )
-    return judged.where((F.col("sites") >= min_sites) & (F.col("contexts") >= min_sites)).join(often.select("line", "first_doc"), "line").select("line", "sites", "first_doc")
+    counted = common.groupBy("line", "copy").agg(F.min(F.struct("doc_id", "site")).alias("first")).select("line", F.col("first.site").alias("site"))
+    counted = stored(spark, counted, "counted-lines")
+    sketched = counted.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("estimate"))
+    sketched = stored(spark, sketched.where(F.col("estimate") >= min_sites * (1 - UNSURE)), "line-spread")
+    unsure = counted.join(sketched.where(F.col("estimate") <= min_sites * (1 + UNSURE)).select("line"), "line", "left_semi")
+    exact = unsure.distinct().groupBy("line").agg(F.count("*").alias("exact"))
+    judged = sketched.join(exact, "line", "left").select("line", F.coalesce("exact", "estimate").alias("sites"))
+    return judged.where(F.col("sites") >= min_sites).join(often.select("line", "first_doc"), "line").select("line", "sites", "first_doc")
 
 
 def drop_spread_lines(spark: SparkSession, docs: DataFrame, min_sites: int = 8) -> DataFrame:

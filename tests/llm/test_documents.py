@@ -49,6 +49,14 @@ def test_spread_lines_are_removed_from_all_but_the_first(spark):
     assert got[3]["row"] == "z"
 
 
+def test_spread_lines_go_whatever_stands_above_them(spark):
+    # A made-up first line, a line after a blank one and a footer of two lines.
+    texts = [f"welcome here\n{prose(k, 9)}\n\nread more\n{prose(50 + k, 9)}\nall rights reserved\nterms of use" for k in range(12)]
+    docs = documents(spark, texts, [f"site{k}" for k in range(12)])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_spread_lines(spark, docs, min_sites=10).collect()}
+    assert got == {k: texts[k] if k == 0 else f"{prose(k, 9)}\n\n{prose(50 + k, 9)}" for k in range(12)}
+
+
 @pytest.mark.parametrize("sites", [9, 10, 11])
 def test_site_counts_near_the_limit_are_exact(spark, sites):
     texts = [f"{prose(k, 9)}\nshared line\n{prose(99 + k, 9)}" for k in range(40)]
