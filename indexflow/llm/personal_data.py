@@ -35,7 +35,8 @@ NEEDED = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅοαΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTXIJSoaABEZHIKMNOPTYX"))
 TRANSLATION = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {"．": ".", "。": ".", "‐": "-", "‑": "-", "–": "-"})
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-NAMES = "|".join(DIGITS)
+# Either case of each letter, but no signs that only fold to it, such as a long s.
+NAMES = "(?-i:" + "|".join("".join(f"[{c}{c.upper()}]" for c in name) for name in DIGITS) + ")"
 
 # "name at example dot com", with or without brackets; bare words count only where both stand.
 AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[a-z])"
@@ -43,7 +44,19 @@ DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
 # Spaces and hyphens between spelled digits belong to the disguise.
 SPELLED = rf"\b(?:{NAMES})\b(?:[\s-]+(?=(?:{NAMES})\b))?"
 DISGUISES = re.compile(f"(?P<at>{AT})|(?P<dot>{DOT})|(?P<digit>{SPELLED})", re.IGNORECASE)
-SIGNS = rf"(?i)[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b(?:{NAMES})[\s-]+(?:{NAMES})\b|[{''.join(LOOKALIKES)}．。\x{{ff01}}-\x{{ff5e}}]"
+
+# What a text must hold, at least, for the rewriting to make an identifier: a translated
+# character, "at" or "dot" as above, or a spelled digit next to a figure or another one.
+# Arrow's patterns know only ASCII white space, so the rest is listed.
+SPACE = r"\s\x0b\x1c-\x1f\x{85}\pZ"
+SIGNS = "|".join(
+    [
+        "[" + "".join(rf"\x{{{c:x}}}" for c in TRANSLATION) + "]",
+        rf"(?i:[\[({{<][{SPACE}]*(?:at|dot)[{SPACE}]*[\])}}>]|[{SPACE}]dot[{SPACE}])",
+        rf"\b{NAMES}\b[{SPACE}().-]*(?:[0-9]|{NAMES}\b)",
+        rf"[0-9][{SPACE}().-]*\b{NAMES}\b",
+    ]
+)
 
 
 def luhn(digits: str) -> bool:

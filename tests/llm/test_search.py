@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from indexflow.llm import decontamination, line_dedup, passages, personal_data, quality_rules, simhash, url_rules, word_table
@@ -110,6 +112,12 @@ def test_plain_personal_data_matches_the_patterns(spark):
         ("mail аnn＠еxample.com now", "аnn＠еxample.com"),
         ("call + one nine eight eight five five five two four eight five ok", "+ one nine eight eight five five five two four eight five"),
         ("card four one one one 1111 1111 1111, thanks", "four one one one 1111 1111 1111"),
+        # Made-up numbers with other dashes, with one spelled digit, and with figures between spelled ones.
+        ("card 4111–1111–1111–1111, thanks", "4111–1111–1111–1111"),
+        ("call +1‐988‑555–2485 ok", "+1‐988‑555–2485"),
+        ("card 4111 1111 1111 111 one, thanks", "4111 1111 1111 111 one"),
+        ("card four 111 one 111 one 111 one 111, thanks", "four 111 one 111 one 111 one 111"),
+        ("host 10.one.2.3 is up", "10.one.2.3"),
     ],
 )
 def test_disguised_data_is_reported_where_it_stands(spark, text, hidden):
@@ -120,6 +128,27 @@ def test_disguised_data_is_reported_where_it_stands(spark, text, hidden):
     assert [text[int(a) : int(b)] for _, a, b in (s.split(":") for s in row["spans"].split(",") if s)] == [hidden]
 
 
+def test_every_text_with_disguised_data_shows_signs_of_it():
+    # Made-up identifiers, with random characters replaced by disguises.
+    rng = random.Random(8)
+    swaps = {str(d): [f" {name} ", f"{name}-", name.upper(), f"\xa0{name}\u2003"] for name, d in personal_data.DIGITS.items()}
+    swaps |= {"@": [" at ", "[at]", "(\xa0AT )"], ".": [" dot ", "\xa0dot\x0b", "{dot}"]}
+    for seen, usual in personal_data.TRANSLATION.items():
+        swaps.setdefault(usual, []).append(chr(seen))
+    texts = []
+    for _ in range(6000):
+        text = rng.choice(["4111 1111 1111 1111", "4111-1111-1111-1111", "+1 (988) 555-2485", "10.1.2.3", "ann-b@ex-ample.com"])
+        chosen = {rng.randrange(len(text)) for _ in range(rng.randint(1, 4))}
+        texts.append("see " + "".join(rng.choice(swaps.get(c, [c])) if k in chosen else c for k, c in enumerate(text)) + " ok")
+    signs = pc.match_substring_regex(pa.array(texts), personal_data.SIGNS).to_pylist()
+    hidden = [bool(set(personal_data.find_disguised(t)) - set(personal_data.find_plain(t))) for t in texts]
+    assert sum(hidden) > 1000 and [t for t, h, s in zip(texts, hidden, signs) if h and not s] == []
+
+
+def test_letters_that_only_fold_to_a_spelled_digit_are_no_digit():
+    assert personal_data.rewrite("ſix fıve Six")[0] == "ſix fıve 6"
+
+
 def test_clean_prose_has_no_personal_data(spark, small_dir):
     docs = documents(spark, ["look at the red dot there", "one two three", "It was at home. Dot com was a boom.", prose(1, 500)])
     assert [r["spans"] for r in personal_data.find_personal_data(docs).collect()] == [""] * 4
