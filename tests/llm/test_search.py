@@ -36,6 +36,23 @@ def test_near_paragraphs_join_one_passage(spark):
     assert {r["doc_id"] for r in rows} == {0, 1}
 
 
+@pytest.mark.parametrize("length, changed", [(20, None), (30, None), (52, None), (50, 25), (60, 30), (100, 40)])
+def test_whole_passages_are_returned(spark, length, changed):
+    # Words that no other text has, so that a passage ends exactly where it was pasted.
+    texts, expected = [], set()
+    for k in range(40):
+        shared = [f"p{k}w{i}" for i in range(length)]
+        for copy in range(2):
+            words = [f"own{k}c{copy}n{i}" for i in range(90)]
+            at = (7 * k + 31 * copy) % 90
+            inner = [f"new{k}" if copy and i == changed else w for i, w in enumerate(shared)]
+            expected.add((len(texts), at, at + length - 1, bool(copy)))
+            texts.append(" ".join([*words[:at], *inner, *words[at:]]))
+    rows = passages.repeated_passages(spark, documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["first_word"], r["last_word"], r["removed"]) for r in rows} == expected and len(rows) == len(expected)
+    assert {r["n_docs"] for r in rows} == {2}
+
+
 def test_reordered_benchmark_items_are_found(spark):
     items = [prose(100 + k, 40).replace("\n", " ") for k in range(6)] + [None, "too short", prose(100, 40)]
     halves = items[1].split(" ")
