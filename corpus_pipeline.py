@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Ids of every remaining document, as their number and checksums."""
-    return encoding_digests(spark, docs)
+    """Token ids of every remaining document (``ids``, four bytes each), with their number and checksums."""
+    return encoding_digests(spark, docs, "ids")
 
 
 STAGES = [

@@ -53,10 +53,11 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     return encoding_digests(spark, table(spark, folder, "documents"))
 
 
-def encoding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoding_digests(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:
+    """Checksums of the ids and the decoded text, after ``doc_id`` and further ``columns`` of the encoding."""
     done = word_table.encode_and_decode(spark, docs, tokenizer_path("word_bpe_49k.json"))
     return done.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id", *columns, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -121,4 +122,6 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns, name
-    assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 1, 2, 3, 4, 5]
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in rows) == [0, 1, 2, 3, 4, 5]
+    assert all(len(r["ids"]) == 4 * r["n_tokens"] > 0 and hashlib.sha256(r["ids"]).hexdigest() == r["ids_sha256"] for r in rows)
