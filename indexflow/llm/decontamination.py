@@ -101,7 +101,8 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min
     Documents first drop all seeds that no item has, by a bit map of fixed size.
     A covered item shares a known least number of seeds with the document, so
     each item is looked up only by its rarest seeds, as many as make sure that
-    one of them is shared; common phrases then do not join everything.
+    one of them is shared; common phrases then do not join everything.  Items
+    that repeat a seed are looked up by all of theirs.
 
     Returns ``doc_id, item_id, coverage, n_tiles``.  Items under five words
     cannot be found; null and empty texts hold nothing and are held by nothing.
@@ -109,14 +110,16 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min
     """
     row = F.monotonically_increasing_id()
     items = stored(spark, find_seeds(benchmark, "item_id").withColumnsRenamed({"id": "item_id", "hashes": "item_hashes", "places": "item_places"}).withColumn("item", row), "benchmark-seeds")
-    seeds = items.select("item", "n_words", F.explode(F.array_distinct("item_hashes")).alias("seed"))
+    repeats = (F.size("item_hashes") > F.size(F.array_distinct("item_hashes"))).alias("repeats")
+    seeds = items.select("item", "n_words", repeats, F.explode(F.array_distinct("item_hashes")).alias("seed"))
     bits = hash_filter(seeds.select("seed"))
     found = stored(spark, find_seeds(docs, "doc_id", bits).drop("n_words").withColumnRenamed("id", "doc_id").withColumn("doc", row), "document-seeds")
     often = seeds.groupBy("seed").agg(F.count("*").alias("items"))
     own = Window.partitionBy("item")
     ranked = seeds.join(often, "seed").withColumns({"rank": F.row_number().over(own.orderBy("items", "seed")), "n_seeds": F.count("*").over(own)})
     # Tiles of the shortest length have the fewest seeds for the words they cover.
-    shared = F.ceil(min_coverage * F.col("n_words") / SEED)
+    # An item that repeats a seed can be covered by fewer distinct ones, so all of its seeds count.
+    shared = F.when(F.col("repeats"), 1).otherwise(F.ceil(min_coverage * F.col("n_words") / SEED))
     looked_up = ranked.where(F.col("rank") <= F.greatest(F.lit(1), F.col("n_seeds") - shared + 1)).select("item", "seed")
     pairs = found.select("doc", F.explode(F.array_distinct("hashes")).alias("seed")).join(looked_up, "seed").select("doc", "item").distinct()
 

@@ -53,6 +53,15 @@ def test_whole_passages_are_returned(spark, length, changed):
     assert {r["n_docs"] for r in rows} == {2}
 
 
+def test_items_that_repeat_a_common_phrase_are_found(spark):
+    phrase = "row row row your boat " * 6
+    rest = lambda k, n: " ".join(f"w{k}n{i}" for i in range(n))
+    items = [phrase + rest(0, 30)] + [phrase[:44] + rest(k, 60) for k in range(1, 5)]
+    benchmark = spark.createDataFrame([(k, t, "x") for k, t in enumerate(items)], BENCHMARK)
+    found = decontamination.contaminated(spark, documents(spark, [phrase, rest(9, 50)]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(0, 0, 0.5)]
+
+
 def test_reordered_benchmark_items_are_found(spark):
     items = [prose(100 + k, 40).replace("\n", " ") for k in range(6)] + [None, "too short", prose(100, 40)]
     halves = items[1].split(" ")
