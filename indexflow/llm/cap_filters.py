@@ -28,9 +28,9 @@ PARTS = 3
 STRANGERS = 0.05
 # Codes with a rotation of their own.  Filters of one code are not independent, so several
 # codes miss far fewer vectors than one with as many filters.
-CODES = 4
+CODES = 12
 # Filters of a code that two vectors at exactly the least cosine pass together, on average.
-MEETINGS = 6
+MEETINGS = 3
 # Rows that are handled at once.
 ROWS = 1024
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexflow.llm import decontamination, language, line_dedup, passages, personal_data, quality_rules, simhash, token_files, url_rules, word_table
+from indexflow.llm import cap_filters, decontamination, language, line_dedup, passages, personal_data, phrases, quality_rules, simhash, token_files, url_rules, word_table
 from indexflow.llm.vocabularies import tokenizer_path
 from indexflow.session import new_work_dir
 
@@ -87,3 +87,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and verdict of the quality rules for every document."""
     judged = quality_rules.judge_documents(spark, table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_share")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.mine_phrases(spark, table(spark, folder, "documents"), least=100, top=2000)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of the same label that are almost equal."""
+    return cap_filters.near_embeddings(spark, table(spark, folder, "embeddings"), min_cosine=0.93)
