@@ -190,6 +190,8 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
         for part in sliced(batches):
             codes = linked(part, common_pairs)
             used = np.unique(codes[codes > 0])
+            if not len(used):
+                continue
             renamed = np.searchsorted(used, codes) + 1
             held.append((np.where(codes > 0, renamed, 0), part.names.take(pa.array(used - 1))))
             if sum(len(codes) for codes, _ in held) >= INDEX_WORDS:
