@@ -22,8 +22,10 @@ from indexflow.llm.columnar import coded, mixed, stored, text_slices
 from indexflow.llm.hash_filter import hash_filter, may_hold
 
 LONGEST = 5
-# Words that one index covers, about 300 MB while it is built.
-INDEX_WORDS = 2_000_000
+# Words that one index covers, about 150 MB while it is built.
+INDEX_WORDS = 1_000_000
+# Text that is cut into words at once.
+SPLIT_BYTES = 3 << 20
 # Capitals become small letters, tabs become spaces, and a new line ends a piece.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b" " + b"\n" * 9)
 
@@ -96,7 +98,7 @@ def only(values: np.ndarray, low: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def frequent_parts(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """All phrases of two to ``LONGEST`` words that hold no 0.
+    """All phrases of two to ``LONGEST`` words in ``codes``, which end with a 0, that hold no 0.
 
     Yields, for each length, the words of the phrases (one row each), their counts, and
     the word that stands before, and behind, every occurrence (0 if there are several).
@@ -148,7 +150,7 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
     slim = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=SPLIT_BYTES):
             yield tokens(texts, rows.column("lang"))
 
     def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
