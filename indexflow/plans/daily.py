@@ -186,10 +186,9 @@ def replay_calendar(
         if d in add_days:
             store.append(S.COMPANIES, adds.where(F.col("run_day") == date_lit(d)).drop("run_day"))
         if d in price_days:
-            year = [d.year]
-            store.upsert(S.PRICES, prices.where(F.col("trade_date") == date_lit(d)), touched=year)
-            store.upsert(S.YTD_COMPANY, company.where(F.col("run_day") == date_lit(d)).drop("run_day"), touched=year)
-            store.upsert(S.YTD_SECTOR, sector.where(F.col("run_day") == date_lit(d)).drop("run_day"), touched=year)
+            store.upsert(S.PRICES, prices.where(F.col("trade_date") == date_lit(d)))
+            store.upsert(S.YTD_COMPANY, company.where(F.col("run_day") == date_lit(d)).drop("run_day"))
+            store.upsert(S.YTD_SECTOR, sector.where(F.col("run_day") == date_lit(d)).drop("run_day"))
     return days
 
 

@@ -176,8 +176,8 @@ def normalize_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest every landed bar into the price table (validated, deduplicated, by year)."""
     store = S.TableStore(spark, new_work_dir(spark, "price_ingest"))
-    bars = B.validate_landed(_bars(spark, source_dir))
-    store.upsert(S.PRICES, B.price_table(bars))
+    # The price table has one row per key, so that it can be added to the empty table as it is.
+    store.append(S.PRICES, B.price_table(B.validate_landed(_bars(spark, source_dir))))
     return store.read(S.PRICES).select(*PRICE_OUT)
 
 

@@ -179,8 +179,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY
     """Refresh the stored price history with the current version of every bar of the run year.
 
     New rows replace stored rows with the same ``(trade_date, symbol)``;
-    every other stored row stays.  Only the run year's partition is
-    rewritten.  Returns the whole stored table.
+    every other stored row stays.  Only the new rows are written.  Returns the whole stored table.
     """
     src = SourceTables(spark, source_dir)
     store = S.TableStore(spark, new_work_dir(spark, "upsert_by_key"))
@@ -188,7 +187,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY
     snap = snapshot_of(src.listing_pages(), as_of)
     start = dt.date(as_of.year, 1, 1)
     year_prices = B.price_table(D.snapshot_bars(src.price_bars(), snap), as_of, start, as_of)
-    store.upsert(S.PRICES, year_prices, touched=[as_of.year])
+    store.upsert(S.PRICES, year_prices)
     return store.read(S.PRICES).select(*schemas.PRICE_COLUMNS)
 
 

@@ -80,6 +80,16 @@ CURRENT_BARS = _schema(
     ("month", _I),
 )
 
+# First and last final price of every symbol and year, kept by the streaming refresh.
+YEAR_ENDS = _schema(
+    ("year", _I),
+    ("symbol", _S),
+    ("first_date", T.DateType()),
+    ("first_price", _D),
+    ("last_date", T.DateType()),
+    ("last_price", _D),
+)
+
 # Legacy stored price file: dates as month/day/year text.
 LEGACY_PRICE_STORE = _schema(
     ("trade_date", _S),

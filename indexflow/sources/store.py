@@ -1,55 +1,64 @@
-"""The four stored tables as Parquet folders, with keyed upserts.
-
-Plain Parquet has no ``MERGE``.  An upsert therefore reads only the
-partitions that the new rows touch, merges them with the new rows and
-overwrites exactly those partitions (dynamic partition overwrite).  Spark
-writes the new partition files to a job staging folder and swaps them in at
-job commit, after every task has finished reading, so the merge reads and
-replaces the same partitions in one job.  Untouched partitions are never read
-or rewritten, and rerunning an upsert with the same input leaves the same
-table.  Tables without partitions are rewritten whole through a staging
-folder, because a plain overwrite deletes the path before the job reads it.
-One writer per table is assumed.
+"""Stored tables as Parquet folders that are never changed, with a small file that names the current ones.
+
+A table lives in one folder:
+
+* ``data/<write>/``: the rows of one write, split by the table's partition column;
+* ``versions/<number>.json``: the parts that make up the table after that write.
+
+A write first puts down its rows, then a new version file under a name that no
+reader looks at, and last renames it.  The table changes with that rename and at
+no other moment, so a job stopped anywhere leaves the old table or the new one.
+Readers that began before keep their files.
+
+An upsert writes only its own rows.  Reading merges them with older rows of the same
+partition, newest first, and leaves partitions with a single part as they are.  Once a
+partition has ``MOST_PARTS`` parts the upsert merges them into one.  One writer per
+table is assumed; a second one that writes at the same time gets an error.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indexflow import schemas
-from indexflow.sources.tables import scan_or_empty
+
+# Parts of a partition that reads merge; more of them are merged into one when a row is upserted.
+MOST_PARTS = 12
+# Columns that only the stored files have: the number of the write, and the partition as a folder name.
+WRITE, PLACE = "_write", "_partition"
 
 
-class TableSpec:
-    def __init__(self, name: str, schema: T.StructType, keys: tuple[str, ...], partition: str | None):
-        self.name = name
-        self.schema = schema
-        self.keys = keys
-        self.partition = partition
+class TableSpec(NamedTuple):
+    name: str
+    schema: T.StructType
+    keys: tuple[str, ...]  # none: all rows are kept, repeats included
+    partition: str | None
+    newest: str | None = None  # column that decides which row of a key is the newest; the last written if none
 
 
-COMPANIES = TableSpec("companies", schemas.COMPANIES, ("symbol",), None)
+COMPANIES = TableSpec("companies", schemas.COMPANIES, (), None)
 PRICES = TableSpec("prices", schemas.PRICES_BY_YEAR, ("trade_date", "symbol"), "year")
 YTD_COMPANY = TableSpec("ytd_company", schemas.YTD_COMPANY, ("year", "symbol"), "year")
 YTD_SECTOR = TableSpec("ytd_sector", schemas.YTD_SECTOR, ("year", "sector"), "year")
-CURRENT_BARS = TableSpec("bars", schemas.CURRENT_BARS, ("symbol", "trade_date"), "month")
+CURRENT_BARS = TableSpec("bars", schemas.CURRENT_BARS, ("symbol", "trade_date"), "month", "landed_at")
+YEAR_ENDS = TableSpec("year_ends", schemas.YEAR_ENDS, ("year", "symbol"), "year")
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created (staging), through the Hadoop file system."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+class Part(NamedTuple):
+    folder: str  # below the table's folder
+    value: str | None  # of the partition column, as text
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+class WriteConflict(Exception):
+    """Another job changed the table during this write, which has no effect."""
 
 
 def keep_one(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
@@ -73,69 +82,128 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.writes = 0
+        jvm = spark._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
 
-    def exists(self, spec: TableSpec) -> bool:
-        return _exists(self.spark, self.path(spec))
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        return sorted(s.getPath().getName() for s in self._files.listStatus(path)) if self._files.exists(path) else []
+
+    def version(self, spec: TableSpec) -> int:
+        """Number of the table's current version; 0 before the first write."""
+        return max([0, *(int(n.removesuffix(".json")) for n in self._names(f"{self.path(spec)}/versions") if n[0].isdigit())])
+
+    def parts(self, spec: TableSpec, version: int | None = None) -> list[Part]:
+        """The parts of the current or an earlier version, oldest first."""
+        version = self.version(spec) if version is None else version
+        if not version:
+            return []
+        stream = self._files.open(self._path(f"{self.path(spec)}/versions/{version:09d}.json"))
+        try:
+            return [Part(*x) for x in json.loads(bytes(stream.readAllBytes()))]
+        finally:
+            stream.close()
+
+    def unused_folders(self, spec: TableSpec) -> list[str]:
+        """Data folders that the current version does not need, for a clean-up once nobody reads older versions."""
+        used = {p.folder.split("/")[1] for p in self.parts(spec)}
+        return [f"{self.path(spec)}/data/{n}" for n in self._names(f"{self.path(spec)}/data") if n not in used]
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        df = scan_or_empty(self.spark, self.path(spec), spec.schema)
-        return df.select(*[f.name for f in spec.schema.fields])
-
-    def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-
-    def _writer(self, spec: TableSpec, df: DataFrame):
-        w = df.write.format("parquet")
-        if spec.partition:
-            w = w.partitionBy(spec.partition)
-        return w
+    def exists(self, spec: TableSpec) -> bool:
+        return self.version(spec) > 0
+
+    # ------------------------------------------------------------------ reading
+
+    def _rows(self, spec: TableSpec, parts: list[Part]) -> DataFrame:
+        stored = T.StructType(spec.schema.fields + [T.StructField(WRITE, T.LongType())])
+        if not parts:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(*[f"{self.path(spec)}/{p.folder}" for p in parts])
+
+    def _read(self, spec: TableSpec, parts: list[Part]) -> DataFrame:
+        columns = [f.name for f in spec.schema.fields]
+        by_value = defaultdict(list)
+        for part in parts:
+            by_value[part.value].append(part)
+        merged = [p for some in by_value.values() if len(some) > 1 and spec.keys for p in some]
+        whole = self._rows(spec, [p for p in parts if p not in merged]).select(*columns)
+        if not merged:
+            return whole
+        order = F.struct(*[F.col(c) for c in (spec.newest, WRITE) if c])
+        newest = keep_greatest(self._rows(spec, merged), spec.keys, order).select(*columns)
+        return newest if len(merged) == len(parts) else whole.unionByName(newest)
+
+    def read(self, spec: TableSpec, values: Collection | None = None) -> DataFrame:
+        """The current table, or only its partitions ``values``; a table without a version has no rows."""
+        parts = self.parts(spec)
+        if values is not None:
+            wanted = {None if v is None else str(v) for v in values}
+            parts = [p for p in parts if p.value in wanted]
+        return self._read(spec, parts)
+
+    # ------------------------------------------------------------------ writing
+
+    def _put(self, spec: TableSpec, df: DataFrame, version: int) -> list[Part]:
+        """Write rows to a new folder that no version names yet."""
+        folder = f"data/{version:09d}-{uuid.uuid4().hex[:8]}"
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], F.lit(version).cast("long").alias(WRITE))
+        path = f"{self.path(spec)}/{folder}"
+        if not spec.partition:
+            rows.write.parquet(path)
+            return [Part(folder, None)]
+        rows.withColumn(PLACE, F.col(spec.partition)).write.partitionBy(PLACE).parquet(path)
+        places = [n for n in self._names(path) if n.startswith(f"{PLACE}=")]
+        values = [n.removeprefix(f"{PLACE}=") for n in places]
+        return [Part(f"{folder}/{n}", None if v.startswith("__HIVE_DEFAULT") else v) for n, v in zip(places, values)]
+
+    def _name_current(self, spec: TableSpec, parts: list[Part], version: int) -> None:
+        """Make ``parts`` the table, by renaming a complete version file."""
+        folder = f"{self.path(spec)}/versions"
+        new, final = self._path(f"{folder}/_new-{uuid.uuid4().hex}"), self._path(f"{folder}/{version:09d}.json")
+        stream = self._files.create(new)
+        stream.write(bytearray(json.dumps(parts).encode()))
+        stream.close()
+        if self._files.exists(final) or not self._files.rename(new, final):
+            raise WriteConflict(f"version {version} of {self.path(spec)} was written by another job")
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace the whole table."""
-        self._replace(spec, self._conform(spec, df))
+        """Replace the whole table; keys must not repeat."""
+        version = self.version(spec) + 1
+        self._name_current(spec, self._put(spec, df, version), version)
         self.writes += 1
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self._writer(spec, self._conform(spec, df)).mode("append").save(self.path(spec))
+        """Add rows as they are.  For a table with keys they must be new and not repeat."""
+        version = self.version(spec) + 1
+        self._name_current(spec, self.parts(spec) + self._put(spec, df, version), version)
         self.writes += 1
 
-    def _replace(self, spec: TableSpec, df: DataFrame) -> None:
-        """Write ``df`` beside the table, then over it; the copy goes only once the table is complete."""
-        copy = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
-        self._writer(spec, df).save(copy)
-        staged = self.spark.read.schema(spec.schema).parquet(copy).select(*[f.name for f in spec.schema.fields])
-        self._writer(spec, staged).mode("overwrite").save(self.path(spec))
-        _delete(self.spark, copy)
-
-    def upsert(self, spec: TableSpec, new: DataFrame, prefer: Column | None = None, touched: list | None = None) -> None:
-        """Merge ``new`` into the table by key, rewriting only the touched partitions.
-
-        By default a new row replaces every stored row with its key, even when
-        its values are NULL; stored keys absent from ``new`` stay, and a stored
-        key repeated with different values keeps one of them.  ``prefer`` can
-        name another preference, a column whose greatest value wins (for
-        example ``landed_at``), which makes the merge independent of arrival
-        order.  The merge is one hash aggregation per key (``max_by`` of the
-        row on the preference), combined map-side, with no sort.  ``touched``
-        names the partitions ``new`` falls in when the caller knows them,
-        which saves a job that finds them.
+    def upsert(self, spec: TableSpec, new: DataFrame) -> None:
+        """Merge ``new`` into the table by key.
+
+        A new row replaces the stored row with its key, even when its values are
+        NULL, unless the table has a ``newest`` column and the stored one is newer
+        there.  Stored keys absent from ``new`` stay.  Of rows in ``new`` that repeat
+        a key one is kept.  Only the new rows are written.
         """
-        new = self._conform(spec, new)
-        stored = self.read(spec)
-        if spec.partition:
-            if touched is None:
-                touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
-            if not touched:
-                return
-            stored = stored.where(F.col(spec.partition).isin(touched))
-        tagged = new.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0)))
-        merged = keep_greatest(tagged, spec.keys, prefer if prefer is not None else F.col("_new")).drop("_new")
-        if spec.partition:
-            writer = self._writer(spec, merged).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").save(self.path(spec))
-        else:
-            self._replace(spec, merged)
-        self.writes += 1
+        single = keep_greatest(new, spec.keys, F.col(spec.newest)) if spec.newest else keep_one(new, spec.keys)
+        self.append(spec, single)
+        counts = defaultdict(int)
+        for part in self.parts(spec):
+            counts[part.value] += 1
+        crowded = [value for value, n in counts.items() if n > MOST_PARTS]
+        if crowded:
+            self.compact(spec, crowded)
+
+    def compact(self, spec: TableSpec, values: Collection | None = None) -> None:
+        """Merge the parts of each partition (of ``values``, or of all) into one; no row changes."""
+        version, parts = self.version(spec) + 1, self.parts(spec)
+        wanted = {p.value for p in parts} if values is None else {None if v is None else str(v) for v in values}
+        merged = [p for p in parts if p.value in wanted]
+        if len(merged) > len({p.value for p in merged}):
+            kept = [p for p in parts if p.value not in wanted]
+            self._name_current(spec, kept + self._put(spec, self._read(spec, merged), version), version)

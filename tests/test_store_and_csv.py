@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from indexflow import schemas
 from indexflow.session import new_work_dir
@@ -30,23 +29,72 @@ def test_upsert_replaces_keys_keeps_others_and_is_idempotent(spark):
     assert got == {(2024, "A"): 1.0, (2025, "A"): None, (2025, "B"): 3.0, (2025, "C"): 4.0}
 
 
-def test_upsert_rewrites_only_touched_partitions(spark):
+def test_upsert_writes_only_its_own_rows_until_parts_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(S, "MOST_PARTS", 3)
     store = S.TableStore(spark, new_work_dir(spark, "test_partitions"))
-    store.overwrite(S.YTD_COMPANY, _ytd(spark, [(2024, "A", 1.0), (2025, "A", 2.0)]))
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{store.path(S.YTD_COMPANY)}/year=2024")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    before = sorted(str(s.getPath()) for s in fs.listStatus(path))
-    store.upsert(S.YTD_COMPANY, _ytd(spark, [(2025, "A", 5.0)]))
-    assert sorted(str(s.getPath()) for s in fs.listStatus(path)) == before
+    store.overwrite(S.YTD_COMPANY, _ytd(spark, [(2024, "A", 1.0), (2025, "A", 2.0), (None, "A", 0.0)]))
+    old = {p.value: p for p in store.parts(S.YTD_COMPANY)}
+    for k in range(1, 4):
+        store.upsert(S.YTD_COMPANY, _ytd(spark, [(2025, f"B{k}", 5.0), (2025, "A", float(k))]))
+        parts = store.parts(S.YTD_COMPANY)
+        assert {p for p in parts if p.value != "2025"} == {old[None], old["2024"]}
+        assert len(parts) == (3 + k if k < 3 else 3)
+        added = spark.read.parquet(f"{store.path(S.YTD_COMPANY)}/{parts[-1].folder}").count()
+        assert added == (2 if k < 3 else 4)
+    want = {(None, "A", 0.0), (2024, "A", 1.0), (2025, "A", 3.0), (2025, "B1", 5.0), (2025, "B2", 5.0), (2025, "B3", 5.0)}
+    assert {tuple(r) for r in store.read(S.YTD_COMPANY).collect()} == want
+    assert {tuple(r) for r in store.read(S.YTD_COMPANY, [2024, None]).collect()} == {x for x in want if x[0] != 2025}
+    assert len(store.unused_folders(S.YTD_COMPANY)) == 3
+
+
+@pytest.mark.parametrize("spec", [S.YTD_COMPANY, S.COMPANIES])
+@pytest.mark.parametrize("step", ["_put", "_name_current", "rename"])
+@pytest.mark.parametrize("write", ["overwrite", "append", "compact"])
+def test_a_stop_at_any_step_leaves_the_old_table(spark, monkeypatch, spec, step, write):
+    rows = lambda k: _ytd(spark, [(2025, f"A{k}", 1.0)]) if spec is S.YTD_COMPANY else spark.createDataFrame([(f"A{k}", "n", "s")], schemas.COMPANIES)
+    store = S.TableStore(spark, new_work_dir(spark, "test_stop"))
+    store.overwrite(spec, rows(0))
+    store.append(spec, rows(1))
+    reader = store.read(spec)
+    before = sorted(reader.collect())
+
+    class Stopped(Exception):
+        pass
+
+    def stop_after(whole):
+        def run(*args):
+            if step != "_name_current":
+                whole(*args)
+            raise Stopped
+
+        return run
+
+    with monkeypatch.context() as m:
+        if step == "rename":
+            files = store._files
+            m.setattr(store, "_files", type("Files", (), {"__getattr__": lambda _, name: (lambda *a: 1 / 0) if name == "rename" else getattr(files, name)})())
+        else:
+            m.setattr(store, step, stop_after(getattr(store, step)))
+        with pytest.raises((Stopped, ZeroDivisionError)):
+            store.compact(spec) if write == "compact" else getattr(store, write)(spec, rows(2))
+    assert sorted(store.read(spec).collect()) == before
+    store.append(spec, rows(3))
+    assert store.read(spec).count() == 3 and sorted(reader.collect()) == before
+
+
+def test_two_writers_at_once_are_told(spark):
+    store = S.TableStore(spark, new_work_dir(spark, "test_conflict"))
+    store.overwrite(S.COMPANIES, spark.createDataFrame([("A", "n", "s")], schemas.COMPANIES))
+    with pytest.raises(S.WriteConflict):
+        store._name_current(S.COMPANIES, [], 1)
 
 
 def test_upsert_with_latest_landing_preference(spark):
     store = S.TableStore(spark, new_work_dir(spark, "test_bars"))
     t1, t2 = dt.datetime(2025, 1, 2, 18), dt.datetime(2025, 1, 3, 18)
     row = lambda t, close: ("A", dt.date(2025, 1, 2), t, 1, 1.0, 1.0, 1.0, close, 10, close, 202501)
-    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t2, 2.0)], schemas.CURRENT_BARS), prefer=F.col("landed_at"))
-    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t1, 1.0)], schemas.CURRENT_BARS), prefer=F.col("landed_at"))
+    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t2, 2.0)], schemas.CURRENT_BARS))
+    store.upsert(S.CURRENT_BARS, spark.createDataFrame([row(t1, 1.0)], schemas.CURRENT_BARS))
     assert store.read(S.CURRENT_BARS).first().close == 2.0
 
 

@@ -46,9 +46,11 @@ def test_incremental_refresh_restarted_and_replayed_equals_batch(spark, small_di
     assert straight == restarted
 
     store = S.TableStore(spark, new_work_dir(spark, "test_refresh_batch"))
-    D.import_legacy_stores(store, SourceTables(spark, small_dir), tables=("ytd_company",))
+    D.import_legacy_stores(store, SourceTables(spark, small_dir), tables=("ytd_company", "ytd_sector"))
     store.upsert(S.YTD_COMPANY, q.ytd_return_history(spark, small_dir))
-    assert straight == sorted(store.read(S.YTD_COMPANY).collect())
+    store.upsert(S.YTD_SECTOR, q.sector_return_history(spark, small_dir))
+    want = [("company", *r) for r in store.read(S.YTD_COMPANY).collect()] + [("sector", *r) for r in store.read(S.YTD_SECTOR).collect()]
+    assert straight == sorted(want)
 
 
 def test_calendar_replay_equals_a_run_per_day(spark, small_dir):
