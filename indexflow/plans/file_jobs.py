@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indexflow import schemas
-from indexflow.functions.scalars import finite_or_null
+from indexflow.functions.scalars import finite_or_null, format_legacy_date, parse_legacy_date
 from indexflow.operators import bars as B
 from indexflow.operators import returns as R
-from indexflow.plans.daily import ytd_company_returns
+from indexflow.plans.daily import snapshot_bars, ytd_company_returns
 from indexflow.plans.listing import snapshot_of
 from indexflow.plans.queries import PRICE_OUT, RUN_DAY
 from indexflow.session import new_work_dir
@@ -30,6 +30,50 @@ def provider_files_load(spark: SparkSession, files: list[ProviderFile]) -> DataF
     return store.read(S.PRICES).select(*PRICE_OUT)
 
 
+# The older system's price rows as they are: a date and symbol may repeat.
+LEGACY_PRICES = S.TableSpec("legacy_prices", schemas.PRICES, (), None)
+
+
+def legacy_csv_import(spark: SparkSession, path: str) -> DataFrame:
+    """Write the older system's CSV price files as a typed table and return it, one row per data row."""
+    store = S.TableStore(spark, new_work_dir(spark, "legacy_csv_import"))
+    store.overwrite(LEGACY_PRICES, legacy_csv.import_legacy_prices(spark, path))
+    return store.read(LEGACY_PRICES)
+
+
+PRICE_TYPES = dict(zip(schemas.LEGACY_PRICE_HEADER, legacy_csv.LEGACY_PRICE_TYPES))
+PRICE_NAMES = dict(zip(schemas.LEGACY_PRICE_HEADER, ["fecha", *schemas.PRICE_COLUMNS[1:]]))
+
+
+def merge_day_prices(spark: SparkSession, path: str, day: DataFrame) -> str:
+    """Put a day's prices into the older system's price files; returns the folder of the updated files.
+
+    ``day`` has the columns of the price table.  A new row replaces all stored
+    rows with its symbol and date, however that date is spelled.  Other stored
+    rows stay as they are, repeats included.  Columns that the files lack are
+    added and are NULL on stored rows.  The updated files are written to a new
+    folder and the given ones stay, so a run that stops half-way loses nothing.
+    """
+    stored = legacy_csv.read_with_columns(spark, path, ["Fecha", "Simbolo"], PRICE_TYPES, one_line=True)
+    new = day.select(format_legacy_date("trade_date").alias("Fecha"), *[F.col(c).alias(h) for h, c in PRICE_NAMES.items() if h != "Fecha"])
+    taken = new.select(F.col("Simbolo").alias("symbol"), parse_legacy_date("Fecha").alias("date"))
+    kept = stored.join(taken, (stored["Simbolo"] == taken["symbol"]) & (parse_legacy_date(stored["Fecha"]) == taken["date"]), "left_anti")
+    rows = without_blanks(kept.unionByName(new, allowMissingColumns=True))
+    updated = f"{new_work_dir(spark, 'legacy_prices')}/prices"
+    legacy_csv.write_csv(rows, updated, rows.columns, mode="error")
+    return updated
+
+
+def legacy_prices_update(spark: SparkSession, source_dir: str, path: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """Update the older system's price files for a run day and return all their rows."""
+    src = SourceTables(spark, source_dir)
+    snap = snapshot_of(src.listing_pages(), as_of)
+    updated = merge_day_prices(spark, path, snapshot_bars(B.run_day_prices(src.price_bars(), as_of), snap))
+    rows = legacy_csv.read_with_columns(spark, updated, schemas.LEGACY_PRICE_HEADER, PRICE_TYPES, one_line=True)
+    order = ["Fecha", "Simbolo", "Adj Close", "Precio_Final", "Open", "High", "Low", "Close", "Volume"]
+    return rows.select(*[F.col(f"`{h}`").alias(PRICE_NAMES[h]) for h in order])
+
+
 class LegacyFiles(NamedTuple):
     """Places of the older system's company file and its two return files."""
 

@@ -5,10 +5,11 @@ executors by a vectorised (Arrow-batched) pandas UDF built on the standard
 library's ``html.parser``; Spark distributes the pages and every later step
 (binding cells to headers, validation, cleaning) is ordinary DataFrame work.
 
-Tree rules follow the forgiving ``html.parser`` model: a start tag opens an
-element, an end tag closes the most recent open element of that name (or is
-ignored), void elements never hold children, comments and doctype are not
-text.  A cell's text is every text node inside it, entities decoded, each
+Tree rules: a start tag opens an element, an end tag closes the most recent open
+element of that name (or is ignored), void elements never hold children, comments
+and doctype are not text.  Authors may leave out the end tags of cells and rows: a
+cell ends where the next cell or row of its table starts, a row where the next row
+or section does.  A cell's text is every text node inside it, entities decoded, each
 trimmed of white space, joined with no separator; so ``<a>GICS</a> Sector``
 reads ``GICSSector``.  Row and cell searches include nested tables.
 """
@@ -16,6 +17,7 @@ reads ``GICSSector``.  Row and cell searches include nested tables.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,6 +31,10 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
+CELLS = frozenset(["td", "th"])
+SECTIONS = frozenset(["thead", "tbody", "tfoot"])
+# Open elements of the same table that the start of an element closes.
+CLOSED_BY = dict.fromkeys(CELLS, CELLS) | {"tr": CELLS | {"tr"}} | dict.fromkeys(SECTIONS, CELLS | {"tr"} | SECTIONS)
 # Elements whose text is code or styling, not cell text.
 NON_TEXT_ELEMENTS = frozenset(["script", "style", "template"])
 
@@ -72,6 +78,9 @@ class _TableCapture(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.table_id = table_id
         self.stack: list[tuple[str, _Node | None]] = []
+        self.open: Counter[str] = Counter()
+        # Places of the open tables, sections, rows and cells in the stack.
+        self.parts: list[int] = []
         self.root: _Node | None = None
         self.text: list[str] = []
 
@@ -85,8 +94,32 @@ class _TableCapture(HTMLParser):
                 node.children.append("".join(self.text))
             self.text = []
 
+    def _close_from(self, place: int) -> None:
+        """Close the open element at ``place`` with everything inside it."""
+        closed = self.stack[place:]
+        del self.stack[place:]
+        self.open.subtract(name for name, _ in closed)
+        while self.parts and self.parts[-1] >= place:
+            self.parts.pop()
+        if self.root is not None and any(n is self.root for _, n in closed):
+            raise _TableDone
+
+    def _end_left_out(self, tag: str) -> None:
+        """Close the cell or row whose end tag was left out before ``tag``."""
+        last = None
+        for place in reversed(self.parts):
+            name = self.stack[place][0]
+            if name == "table":
+                break
+            if name in CLOSED_BY[tag]:
+                last = place
+        if last is not None:
+            self._close_from(last)
+
     def handle_starttag(self, tag, attrs):
         self._flush()
+        if tag in CLOSED_BY and self.root is not None:
+            self._end_left_out(tag)
         parent = self._current()
         node = None
         if parent is not None:
@@ -96,7 +129,10 @@ class _TableCapture(HTMLParser):
             if dict(attrs).get("id") == self.table_id:
                 node = self.root = _Node(tag)
         if tag not in VOID_ELEMENTS:
+            if tag == "table" or tag in CLOSED_BY:
+                self.parts.append(len(self.stack))
             self.stack.append((tag, node))
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -105,13 +141,8 @@ class _TableCapture(HTMLParser):
 
     def handle_endtag(self, tag):
         self._flush()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                closed = self.stack[i:]
-                del self.stack[i:]
-                if self.root is not None and any(n is self.root for _, n in closed):
-                    raise _TableDone
-                return
+        if self.open[tag] > 0:
+            self._close_from(next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] == tag))
 
     def handle_data(self, data):
         self.text.append(data)

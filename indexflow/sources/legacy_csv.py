@@ -12,6 +12,8 @@ is split across tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +49,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def read_with_columns(spark: SparkSession, path: str, required: list[str], types: dict[str, T.DataType]) -> DataFrame:
+def read_with_columns(spark: SparkSession, path: str, required: list[str], types: dict[str, T.DataType], one_line: bool = False) -> DataFrame:
     """Read CSV files whose header has all ``required`` columns, and maybe more.
 
-    ``types`` gives the types of columns that are not text.  Raises if a
+    ``types`` gives the types of columns that are not text.  ``one_line`` says that
+    no field spans lines, so that large files can be split.  Raises if a
     required column is missing or the files differ in their headers.
     """
     header = header_of(spark, path)
@@ -58,7 +61,8 @@ def read_with_columns(spark: SparkSession, path: str, required: list[str], types
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
     check_headers(spark, path, header)
-    return read_csv(spark, path, _text_schema(header, [types.get(h, T.StringType()) for h in header]))
+    schema = _text_schema(header, [types.get(h, T.StringType()) for h in header])
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path) if one_line else read_csv(spark, path, schema)
 
 
 def check_headers(spark: SparkSession, path: str, header: list[str]) -> None:
@@ -124,29 +128,65 @@ def write_csv(df: DataFrame, path: str, header: list[str], mode: str = "overwrit
     df.toDF(*header).write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+class _Folder:
+    """A folder of CSV files that can be replaced by a complete new one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self.place = spark._jvm.org.apache.hadoop.fs.Path
+        self.files = self.place(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self.files.exists(self.place(path))
+
+    def move(self, old: str, new: str) -> None:
+        if not self.files.rename(self.place(old), self.place(new)):
+            raise OSError(f"{old} could not be renamed to {new}")
+
+    def finish_swap(self) -> None:
+        """Put a complete new folder in its place if an earlier run stopped just before that."""
+        parent = self.place(self.path).getParent()
+        if self.exists(self.path) or not self.files.exists(parent):
+            return
+        start = self.place(self.path).getName() + ".new-"
+        for name in sorted(s.getPath().getName() for s in self.files.listStatus(parent)):
+            if name.startswith(start) and self.exists(f"{parent}/{name}/_SUCCESS"):
+                self.move(f"{parent}/{name}", self.path)
+                return
+
+    def swap(self, new: str) -> None:
+        """Put ``new`` in place of the folder, which stays beside it under another name."""
+        self.move(self.path, new.replace(".new-", ".old-"))
+        self.move(new, self.path)
 
 
 def append_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Append ``df`` to the CSV files at ``path``, its columns aligned to the stored header by name.
 
     Creates the files (with ``df``'s column names as the header) when none
-    exist.  A stored column that ``df`` lacks is written empty (NULL); a
-    column of ``df`` that the stored header lacks raises, because adding a
-    column means rewriting the stored files.  Stored rows are left as they
-    are and repeats are kept.
+    exist.  A stored column that ``df`` lacks is written empty (NULL).  Stored
+    rows keep their text and repeats stay.
+
+    Columns of ``df`` that the stored header lacks are added behind it and are
+    NULL on stored rows.  All rows are then written to a new folder, which takes
+    the place of the old one once it is complete; the old folder stays beside it
+    with ``.old-`` in its name.  If that stops half-way, the next call goes on.
     """
-    if not _exists(spark, path):
+    folder = _Folder(spark, path)
+    folder.finish_swap()
+    if not folder.exists(path):
         write_csv(df, path, df.columns, mode="overwrite")
         return
     header = header_of(spark, path)
-    extra = [c for c in df.columns if c not in header]
-    if extra:
-        raise ValueError(f"columns {extra} are not in the stored header {header}")
-    aligned = df.select(*[F.col(f"`{h}`") if h in df.columns else F.lit(None).cast("string").alias(h) for h in header])
-    write_csv(aligned, path, header, mode="append")
+    wide = header + [c for c in df.columns if c not in header]
+    aligned = df.select(*[(F.col(f"`{h}`") if h in df.columns else F.lit(None)).cast("string").alias(h) for h in wide])
+    if wide == header:
+        write_csv(aligned, path, header, mode="append")
+        return
+    new = f"{folder.path}.new-{uuid.uuid4().hex[:12]}"
+    stored = read_with_columns(spark, path, header, {})
+    write_csv(stored.unionByName(aligned, allowMissingColumns=True), new, wide, mode="error")
+    folder.swap(new)
 
 
 def export_prices(prices: DataFrame, path: str, mode: str = "overwrite") -> None:

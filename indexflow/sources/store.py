@@ -155,7 +155,8 @@ class TableStore:
         if not spec.partition:
             rows.write.parquet(path)
             return [Part(folder, None)]
-        rows.withColumn(PLACE, F.col(spec.partition)).write.partitionBy(PLACE).parquet(path)
+        # Spark joins small pieces of a partition and splits large ones, for few files of even size.
+        rows.withColumn(PLACE, F.col(spec.partition)).hint("rebalance", PLACE).write.partitionBy(PLACE).parquet(path)
         places = [n for n in self._names(path) if n.startswith(f"{PLACE}=")]
         values = [n.removeprefix(f"{PLACE}=") for n in places]
         return [Part(f"{folder}/{n}", None if v.startswith("__HIVE_DEFAULT") else v) for n, v in zip(places, values)]
@@ -182,16 +183,18 @@ class TableStore:
         self._name_current(spec, self.parts(spec) + self._put(spec, df, version), version)
         self.writes += 1
 
-    def upsert(self, spec: TableSpec, new: DataFrame) -> None:
+    def upsert(self, spec: TableSpec, new: DataFrame, unique: bool = False) -> None:
         """Merge ``new`` into the table by key.
 
         A new row replaces the stored row with its key, even when its values are
         NULL, unless the table has a ``newest`` column and the stored one is newer
         there.  Stored keys absent from ``new`` stay.  Of rows in ``new`` that repeat
-        a key one is kept.  Only the new rows are written.
+        a key one is kept; ``unique`` says that there are none.  Only the new rows are
+        written.
         """
-        single = keep_greatest(new, spec.keys, F.col(spec.newest)) if spec.newest else keep_one(new, spec.keys)
-        self.append(spec, single)
+        if not unique:
+            new = keep_greatest(new, spec.keys, F.col(spec.newest)) if spec.newest else keep_one(new, spec.keys)
+        self.append(spec, new)
         counts = defaultdict(int)
         for part in self.parts(spec):
             counts[part.value] += 1

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from indexflow import schemas
 from indexflow.plans import file_jobs
@@ -78,3 +80,48 @@ def test_update_appends_companies_and_keeps_text(spark, small_dir):
 
     with pytest.raises(ValueError):
         file_jobs.update_legacy_files(spark, small_dir, files._replace(companies=files.sector_returns))
+
+
+def test_a_day_replaces_stored_prices_and_adds_columns(spark):
+    # Made-up stored prices: one date in three spellings, a repeated row and a symbol that looks like a missing value.
+    stored = [("1/2/2025", "A", 1.5, 1.5), ("01/02/2025", "A", 2.0, 2.0), ("2025-1-2", "B", 3.0, 3.0), ("01/03/2025", "A", None, 4.0)]
+    stored += [("1/2/2025", "NA", 5.0, 1e-5), ("1/2/2025", "NA", 5.0, 1e-5), (None, "A", 6.0, None)]
+    path = f"{new_work_dir(spark, 'test_day_prices')}/prices"
+    legacy_csv.write_csv(spark.createDataFrame(stored, "d string, s string, a double, f double"), path, ["Fecha", "Simbolo", "Adj Close", "Precio_Final"])
+    day = [(dt.date(2025, 1, 2), s, 1.0, 2.0, 0.5, float("nan"), 10, 9.0, 9.0) for s in ("A", "C")]
+    day = spark.createDataFrame(day, schemas.PRICES)
+    once = file_jobs.merge_day_prices(spark, path, day)
+    twice = file_jobs.merge_day_prices(spark, once, day)
+    header = ["Fecha", "Simbolo", "Adj Close", "Precio_Final", "Open", "High", "Low", "Close", "Volume"]
+    want = [(*r, *[None] * 5) for r in stored[2:]] + [("01/02/2025", s, 9.0, 9.0, 1.0, 2.0, 0.5, None, 10) for s in ("A", "C")]
+    for folder in (once, twice):
+        rows = legacy_csv.read_with_columns(spark, folder, header, file_jobs.PRICE_TYPES, one_line=True)
+        assert rows.columns == header and Counter(map(tuple, rows.collect())) == Counter(want)
+
+
+def test_appending_a_new_column_keeps_all_rows_also_after_a_stop(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'test_new_column')}/companies"
+    legacy_csv.append_csv(spark, spark.createDataFrame([("A ", "x\ny"), ("NA", None), ("NA", None)], "Simbolo string, Nombre string"), path)
+    more = spark.createDataFrame([("i1", "B"), ("i2", "C")], "index_code string, Simbolo string")
+    legacy_csv.append_csv(spark, more.limit(1), path)
+    header = ["Simbolo", "Nombre", "index_code"]
+    read = lambda: Counter(map(tuple, legacy_csv.read_with_columns(spark, path, header, {}).collect()))
+    want = Counter([("A ", "x\ny", None), ("NA", None, None), ("NA", None, None), ("B", None, "i1")])
+    assert read() == want
+
+    # Stopped between the two renames of a swap: the next append finishes it first.
+    move = legacy_csv._Folder.move
+    monkeypatch.setattr(legacy_csv._Folder, "move", lambda self, old, new: 1 / 0 if ".new-" in old else move(self, old, new))
+    with pytest.raises(ZeroDivisionError):
+        legacy_csv.append_csv(spark, more.select("Simbolo", F.lit("n").alias("note")), path)
+    monkeypatch.undo()
+    legacy_csv.append_csv(spark, more.select("Simbolo").limit(1), path)
+    rows = legacy_csv.read_with_columns(spark, path, [*header, "note"], {}).collect()
+    assert len(rows) == 4 + 2 + 1 and {r["note"] for r in rows} == {None, "n"}
+
+
+def test_imported_prices_keep_every_row(spark):
+    path = f"{new_work_dir(spark, 'test_import')}/prices"
+    row = ("1/2/2025", "NA", 1.0, 2.0, 0.5, 1.5, 10, None, 1.5)
+    legacy_csv.write_csv(spark.createDataFrame([row, row], schemas.LEGACY_PRICE_STORE), path, schemas.LEGACY_PRICE_HEADER)
+    assert [tuple(r) for r in file_jobs.legacy_csv_import(spark, path).collect()] == [(dt.date(2025, 1, 2), *row[1:])] * 2

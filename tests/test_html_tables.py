@@ -1,6 +1,7 @@
 """Extraction of the constituents table from made-up constituent-list pages."""
 
 import datetime as dt
+import time
 
 
 from indexflow.operators import constituents as C
@@ -105,6 +106,20 @@ def test_snapshot_prefers_latest_page_then_greatest_row(spark):
     assert changes == {(4, "Z", "added"), (4, "X", "removed")}
 
 
+def test_cells_and_rows_end_where_the_next_one_starts():
+    head = "<table id=constituents><thead><tr><th>Symbol<th>Security<th>Sector<tbody>"
+    page = head + "".join(f"<tr><td>S{k}<td>n <b>{k}<td>x" for k in range(5000))
+    began = time.process_time()
+    found, headers, rows = parse_table(page, "constituents")
+    assert time.process_time() - began < 2
+    assert found and headers == ["Symbol", "Security", "Sector"]
+    assert [r["cells"] for r in rows] == [[f"S{k}", f"n{k}", "x"] for k in range(5000)]
+    # A table inside a cell does not end that cell.
+    inner = "<table><tr><td>a<td>b</table>"
+    _, _, rows = parse_table(f"{head}<tr><td>1<td>{inner}c<td>2<tr><td>3</table><td>4", "constituents")
+    assert [r["cells"] for r in rows] == [["1", "abc", "a", "b", "2"], ["a", "b"], ["3"]]
+
+
 def test_odd_pages_are_read_without_stopping(spark):
     head = "<table id=constituents><tr><th>Symbol</th></tr>"
     unclosed = head + "".join(f"<tr><td>S{k}" for k in range(600))
