@@ -187,6 +187,8 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
     pairs = slim.mapInArrow(pair_counts, "pair long, a long").groupBy("pair").agg(F.sum("a").alias("a"))
     common_pairs = hash_filter(pairs.where(F.col("a") >= least).select("pair"))
 
+    most = INDEX_WORDS
+
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, pa.Array]] = []
         for part in sliced(batches):
@@ -196,7 +198,7 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
                 continue
             renamed = np.searchsorted(used, codes) + 1
             held.append((np.where(codes > 0, renamed, 0), part.names.take(pa.array(used - 1))))
-            if sum(len(codes) for codes, _ in held) >= INDEX_WORDS:
+            if sum(len(codes) for codes, _ in held) >= most:
                 yield from found_in(held)
                 held = []
         if held:

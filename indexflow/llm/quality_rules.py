@@ -70,20 +70,21 @@ def judge_documents(
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, removed_share, kept``, one row per input row.
     Null or blank text fails; a null host is one host of its own; rows that
-    repeat a ``doc_id`` count as one document in the comparison of lines.
+    repeat a ``doc_id`` count as one document in the comparison of lines and
+    are judged each by its own text.  Rows without a ``doc_id`` lose no lines.
     Other columns are ignored.
     """
     slim = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text", line_keys(F.col("text")).alias("line_keys"))
-    facts = stored(spark, word_statistics(slim), "quality")
+    facts = stored(spark, word_statistics(slim).withColumn("row", F.monotonically_increasing_id()), "quality")
     per_doc = facts.select("doc_id", "host", F.explode(F.array_distinct(F.transform("line_keys", lambda k: k["line"]))).alias("line"))
-    host_docs = facts.groupBy("host").agg(F.count("*").alias("host_docs"))
-    frequent = per_doc.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_line_docs)
+    host_docs = facts.groupBy("host").agg(F.count_distinct("doc_id").alias("host_docs"))
+    frequent = per_doc.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_line_docs)
     frequent = stored(spark, frequent.join(host_docs, "host").where(F.col("n") > max_line_share * F.col("host_docs")), "frequent-lines")
-    exploded = facts.select("doc_id", "host", F.explode("line_keys").alias("k")).select("doc_id", "host", "k.line", "k.chars")
-    removed = exploded.join(frequent, ["host", "line"]).where("doc_id > first_doc").groupBy("doc_id").agg(F.sum("chars").alias("removed"))
+    exploded = facts.select("row", "doc_id", "host", F.explode("line_keys").alias("k")).select("row", "doc_id", "host", "k.line", "k.chars")
+    removed = exploded.join(frequent, ["host", "line"]).where("doc_id > first_doc").groupBy("row").agg(F.sum("chars").alias("removed"))
     total = F.aggregate("line_keys", F.lit(0).cast("long"), lambda n, k: n + k["chars"])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = facts.withColumns({"chars": total, "base_failed": failed}).drop("line_keys").join(removed, "doc_id", "left")
+    judged = facts.withColumns({"chars": total, "base_failed": failed}).drop("line_keys").join(removed, "row", "left")
     share = F.coalesce(F.col("removed") / F.nullif("chars", F.lit(0)), F.lit(0.0))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -24,6 +24,8 @@ from indexflow.llm.vocabularies import pieces_by_id, read_definition, word_encod
 # Text of one block, and words of the documents that are put together at once.
 BLOCK_BYTES = 32 << 20
 JOINED_WORDS = 400_000
+# Words of blocks, in bytes, that a task encodes at once, however many blocks share a bucket.
+HELD_BYTES = 24 << 20
 # Rows with documents sort after the rows with their words' ids.
 DOCUMENTS = 1 << 30
 
@@ -81,7 +83,12 @@ def cut_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """Ids of the words of each (block, bucket) row; each distinct word of a bucket is encoded once."""
+    """Ids of the words of each (block, bucket) row.
+
+    A task goes through a bucket in slices of bounded size.  The encoder remembers
+    the words of earlier slices, so a word is encoded once as long as it keeps it.
+    """
+    most = HELD_BYTES
 
     def encoded(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
@@ -98,14 +105,16 @@ def encode_words(words: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        size = 0
         for batch in batches:
-            buckets = batch.column("bucket").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
-            for a, b in zip(cuts, cuts[1:]):
-                if held and held[-1].column("bucket")[0].as_py() != int(buckets[a]):
+            for k, words in enumerate(batch.column("words")):
+                # The length before compression comes first.
+                own = int.from_bytes(words.as_buffer()[:8].to_pybytes(), "little")
+                if held and size + own > most:
                     yield from encoded(held)
-                    held = []
-                held.append(batch.slice(a, b - a))
+                    held, size = [], 0
+                held.append(batch.slice(k, 1))
+                size += own
         if held:
             yield from encoded(held)
 

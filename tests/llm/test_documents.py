@@ -39,6 +39,36 @@ def test_documents_of_repeated_lines_are_rejected_but_one(spark):
     assert [i for i, r in judged.items() if r["kept"]] and {i for i, r in judged.items() if not r["kept"]} == set(range(1, 30))
 
 
+def plain_verdicts(rows, least=20, share=0.05, most=0.5):
+    """Verdict of each row by comparing the lines of all documents of a host; for texts that pass outright."""
+    keys = lambda text: [(re.sub(r"\\s+", " ", re.sub("[0-9]+", "0", x.strip(" ").lower())), len(x.strip(" "))) for x in text.split("\n") if x.strip(" ")]
+    holders, hosts = {}, {}
+    for i, text, host in rows:
+        hosts.setdefault(host, set()).add(i)
+        for line, _ in keys(text):
+            holders.setdefault((host, line), set()).add(i)
+    common = {k: min(v) for k, v in holders.items() if len(v) >= least and len(v) > share * len(hosts[k[0]])}
+    out = []
+    for i, text, host in rows:
+        lost = sum(n for line, n in keys(text) if i > common.get((host, line), i))
+        out.append((i, lost <= most * sum(n for _, n in keys(text))))
+    return sorted(out)
+
+
+def test_line_verdicts_match_a_plain_count_also_with_repeated_documents(spark):
+    shared = [" ".join(prose(k, 24).split()) for k in range(3)]
+    texts = [f"{shared[0]}\n{' '.join(prose(10 + k, 30 + k).split())}\n{shared[1]}\nPage {k} of 9" for k in range(40)]
+    texts += [f"{shared[2]}\n{' '.join(prose(90 + k, 60).split())}" for k in range(19)]
+    rows = [(k, t, "ab"[k % 9 == 0]) for k, t in enumerate(texts)]
+    # Some documents come three times, and one id stands for two texts.
+    rows += [rows[3]] * 2 + [rows[45]] * 2 + [(5, texts[50], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(spark, docs).collect()
+    assert not any(r["base_failed"] for r in judged)
+    want = plain_verdicts(rows)
+    assert sorted((r["doc_id"], r["kept"]) for r in judged) == want and len({k for _, k in want}) == 2
+
+
 def test_spread_lines_are_removed_from_all_but_the_first(spark):
     shared, copied = "all rights reserved here", prose(1, 60)
     texts = [f"{prose(10 + k, 20)}\n {shared} \n{prose(50 + k, 20)}" for k in range(12)]
@@ -125,3 +155,15 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in rows) == [0, 1, 2, 3, 4, 5]
     assert all(len(r["ids"]) == 4 * r["n_tokens"] > 0 and hashlib.sha256(r["ids"]).hexdigest() == r["ids_sha256"] for r in rows)
+
+
+def test_pipeline_stages_judge_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    clean = [prose(k, 120) for k in range(4)]
+    rows = [(0, clean[0]), (0, clean[0]), (1, clean[1]), (1, "too short"), (None, clean[2]), (None, "short"), (None, clean[3])]
+    spark.createDataFrame([(i, t, None, "site") for i, t in rows], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(900, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    good = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in good.collect()) == sorted([clean[0], *clean])
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).where("length(text) > 20")
+    assert sorted(r["text"] for r in single.collect()) == sorted(clean)

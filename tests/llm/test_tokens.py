@@ -45,6 +45,13 @@ def test_small_blocks_give_the_same_encoding(spark, texts, monkeypatch):
     assert sorted(map(tuple, whole)) == sorted(map(tuple, word_table.encode_and_decode(spark, texts.repartition(7), path).collect()))
 
 
+def test_a_bucket_is_encoded_in_slices(spark, texts, monkeypatch):
+    path = tokenizer_path("word_bpe_49k.json")
+    whole = sorted(map(tuple, word_table.encode_and_decode(spark, texts.repartition(9), path).collect()))
+    monkeypatch.setattr(word_table, "HELD_BYTES", 1000)
+    assert sorted(map(tuple, word_table.encode_and_decode(spark, texts.repartition(9), path).collect())) == whole
+
+
 def test_token_files_hold_all_ids_in_order(spark, texts, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     token_files.write_token_files(texts, tokenizer_path("byte_bpe_50k.json"), f"{tmp_path}/files", length=64)
