@@ -16,14 +16,30 @@ from indexflow.llm.columnar import stored
 from indexflow.llm.queries import encoding_digests
 
 
+ROW = "pipeline_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids may repeat or be missing.
+
+    It follows from the place in the stored files, so every reading gives the same numbers.
+    """
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """What the operators read, with the row's number as its id."""
+    return numbered(docs).select(F.col(ROW).alias("doc_id"), "text", "source")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ``doc_id`` values of ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose numbers ``rejected`` has as ``doc_id``."""
+    return numbered(docs).join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, quality_rules.judge_documents(spark, docs).where("not kept"))
+    return without(docs, quality_rules.judge_documents(spark, judged(docs)).where("not kept"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +49,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest ``doc_id``."""
-    return without(docs, simhash.near_duplicates(spark, docs, shingle=3, max_distance=3).where("doc_id != component_id"))
+    groups = simhash.near_duplicates(spark, judged(docs), shingle=3, max_distance=3).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = numbered(docs).select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}")
+    return numbered(docs).join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontamination.contaminated(spark, docs, benchmark))
+    return without(docs, decontamination.contaminated(spark, judged(docs), benchmark))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
