@@ -8,7 +8,7 @@ all phrases are found with their counts and neighbours without hashing any phras
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexflow.llm.columnar import coded, mixed, stored, text_slices
+from indexflow.llm.columnar import coded, gram_hashes, stored, text_slices
 from indexflow.llm.hash_filter import hash_filter, may_hold
 
 LONGEST = 5
 # Words that one index covers, about 150 MB while it is built.
-INDEX_WORDS = 1_000_000
+INDEX_WORDS = 800_000
 # Text that is cut into words at once.
-SPLIT_BYTES = 3 << 20
+SPLIT_BYTES = 2 << 20
 # Capitals become small letters, tabs become spaces, and a new line ends a piece.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b" " + b"\n" * 9)
 
@@ -65,8 +65,14 @@ def tokens(texts: pa.Array, languages: pa.Array) -> Tokens:
     return Tokens(made, names, np.concatenate([np.zeros(1, np.uint64), hashes]))
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def run_hashes(codes: np.ndarray, hashes: np.ndarray, common: dict[int, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``length`` words from each place on, and whether all shorter runs in it may be frequent."""
+    found, likely = hashes[codes], codes > 0
+    for k in range(2, length + 1):
+        if k > 2:
+            likely = likely & may_hold(common[k - 1], found)
+        found, likely = gram_hashes(hashes[codes], k), likely[:-1] & likely[1:]
+    return found, likely
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
@@ -97,10 +103,11 @@ def only(values: np.ndarray, low: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.where(least == most, least, 0)
 
 
-def frequent_parts(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def frequent_parts(codes: np.ndarray, likely: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """All phrases of two to ``LONGEST`` words in ``codes``, which end with a 0, that hold no 0.
 
-    Yields, for each length, the words of the phrases (one row each), their counts, and
+    ``likely`` may say which phrases, one row of words each, are worth keeping; others are
+    not made longer.  Yields, for each length, the words of the phrases (one row each), their counts, and
     the word that stands before, and behind, every occurrence (0 if there are several).
     """
     order, back = suffix_order(codes), suffix_order(codes[::-1])
@@ -129,7 +136,11 @@ def frequent_parts(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
         now = Phrases(np.searchsorted(ranks, word * np.int64(n + 1) + now.low[owner]), now.back_low[owner] + smaller, size)
         if not len(size):
             return
-        yield codes[order[now.low][:, None] + np.arange(length)], size, only(before, now.low, size), only(behind, now.back_low, size)
+        phrases = codes[order[now.low][:, None] + np.arange(length)]
+        if likely is not None and length > 2:
+            kept = likely(phrases)
+            now, phrases = Phrases(*(x[kept] for x in now)), phrases[kept]
+        yield phrases, now.size, only(before, now.low, now.size), only(behind, now.back_low, now.size)
 
 
 def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -169,30 +180,36 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
         codes = codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)]
         if links is None:
             return codes
-        pair = pair_hashes(part.hashes[codes[:-1]], part.hashes[codes[1:]])
-        cut = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0) & ~may_hold(links, pair)) + 1
+        pair, whole = run_hashes(codes, part.hashes, {}, 2)
+        cut = np.flatnonzero(whole & ~may_hold(links, pair)) + 1
         codes = np.insert(codes, cut, 0)
         # Words that are cut off on both sides are in no phrase.
         beside = np.concatenate([[0], codes, [0]])
         codes = codes[(beside[:-2] > 0) | (beside[2:] > 0)]
         return np.append(codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)], 0)
 
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
-            codes = linked(part)
-            some = (codes[:-1] > 0) & (codes[1:] > 0)
-            pairs, counts = np.unique(pair_hashes(part.hashes[codes[:-1][some]], part.hashes[codes[1:][some]]), return_counts=True)
-            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "a"])
+    # A run can only be frequent if all shorter runs in it are, so each length is counted with what
+    # the one before left over.  What an index then finds is frequent somewhere, for nearly all phrases.
+    common: dict[int, np.ndarray] = {}
+    for length in range(2, LONGEST):
+
+        def run_counts(batches: Iterator[pa.RecordBatch], common=dict(common), length=length) -> Iterator[pa.RecordBatch]:
+            for part in sliced(batches):
+                codes = linked(part, common.get(2))
+                if len(codes) >= length:
+                    found, likely = run_hashes(codes, part.hashes, common, length)
+                    runs, counts = np.unique(found[likely], return_counts=True)
+                    yield pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "a"])
 
-    pairs = slim.mapInArrow(pair_counts, "pair long, a long").groupBy("pair").agg(F.sum("a").alias("a"))
-    common_pairs = hash_filter(pairs.where(F.col("a") >= least).select("pair"))
+        runs = slim.mapInArrow(run_counts, "run long, a long").groupBy("run").agg(F.sum("a").alias("a"))
+        common[length] = hash_filter(runs.where(F.col("a") >= least).select("run"))
 
     most = INDEX_WORDS
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, pa.Array]] = []
         for part in sliced(batches):
-            codes = linked(part, common_pairs)
+            codes = linked(part, common[2])
             used = np.unique(codes[codes > 0])
             if not len(used):
                 continue
@@ -211,7 +228,14 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
         codes = np.concatenate([np.append(0, chunk.indices.to_numpy() + 1)[codes] for (codes, _), chunk in zip(held, names.chunks)]).astype(np.int64)
         spelled = pc.replace_substring_regex(vocabulary, r"(?s)^.*\t", "")
         languages = pc.replace_substring_regex(vocabulary, r"\t[^\t]*$", "")
-        for phrase, count, left, right in frequent_parts(codes):
+        hashes = np.append(np.uint64(0), pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False))
+
+        def likely(phrases: np.ndarray) -> np.ndarray:
+            """The last words of a phrase were looked at before it was made longer."""
+            first = phrases[:, : LONGEST - 1]
+            return may_hold(common[first.shape[1]], gram_hashes(hashes[first].T, first.shape[1])[0])
+
+        for phrase, count, left, right in frequent_parts(codes, likely):
             text = pc.binary_join_element_wise(*(spelled.take(pa.array(column - 1)) for column in phrase.T), pa.scalar(" ", pa.large_string()))
             near = [spelled.take(pa.array(np.maximum(x - 1, 0), mask=x == 0)).cast(pa.string()) for x in (left, right)]
             yield pa.record_batch([languages.take(pa.array(phrase[:, 0] - 1)).cast(pa.string()), text.cast(pa.string()), pa.array(np.full(len(count), phrase.shape[1])), pa.array(count), *near], names=["lang", "phrase", "length", "a", "left", "right"])
