@@ -74,3 +74,28 @@ def test_audit_counts_and_names_unseen_companies(spark, small_dir, run):
     got = q.load_audit(spark, small_dir, RUN_DAY).first()
     assert (got.n_extracted, got.n_added) == (len(run[0]), len(added))
     assert (got.added_names or "") == ", ".join(sorted(n for n in added if n is not None))
+
+
+def test_written_companies_are_those_of_the_snapshot(spark, small_dir, run):
+    got = sorted(map(tuple, steps.csv_overwrite(spark, small_dir, RUN_DAY).collect()), key=str)
+    assert got == sorted(((r.symbol or None, r.name or None, r.sector or None) for r in run[0].values()), key=str)
+
+
+def test_the_run_day_replaces_its_stored_prices(spark, small_dir):
+    as_of = dt.date(2025, 10, 9)
+
+    def day(text):
+        month, date, year = map(int, text.split("/")) if "/" in text else (*map(int, text.split("-")[1:]), int(text.split("-")[0]))
+        return dt.date(year, month, date)
+
+    choices = defaultdict(set)
+    for r in SourceTables(spark, small_dir).price_store().collect():
+        choices[day(r.trade_date), r.symbol].add(r.final_price)
+    listed, landed = {r.symbol for r in q.current_snapshot(spark, small_dir, as_of).collect()}, {}
+    for r in SourceTables(spark, small_dir).price_bars().where(f"trade_date = date'{as_of}'").collect():
+        price = next((x for x in (r.adj_close, r.close) if x is not None and not math.isnan(x)), None)
+        if r.symbol in listed and r.landed_at.date() <= as_of and price is not None:
+            landed[r.symbol] = max(landed.get(r.symbol, (r.landed_at, price)), (r.landed_at, price))
+    choices |= {(as_of, symbol): {rounded(price, 4)} for symbol, (_, price) in landed.items()}
+    got = q.append_daily_prices(spark, small_dir, as_of).collect()
+    assert landed and len(got) == len(choices) and all(r.final_price in choices[r.trade_date, r.symbol] for r in got)
