@@ -20,6 +20,8 @@ from indexflow.llm.hash_filter import hash_filter, may_hold
 
 # Words of the shortest tile; shared runs of this length are the seeds.
 SEED = 5
+# Stands for the missing words of texts that are shorter than a seed.
+NO_WORD = np.uint64(1)
 
 
 def tile(item: list[tuple[int, int]], doc: list[tuple[int, int]], length: int = SEED) -> list[tuple[int, int, int]]:
@@ -66,8 +68,15 @@ def tile(item: list[tuple[int, int]], doc: list[tuple[int, int]], length: int =
 
 
 def seeds_of(rows: pa.RecordBatch, texts: pa.Array, name: str, bits: np.ndarray | None) -> pa.RecordBatch:
-    """Per text with seeds: their hashes and places, and the number of words."""
+    """Per text with words: hashes and places of its seeds, and the number of words.
+
+    A text under ``SEED`` words has a single seed, which no longer text shares.
+    """
     words, owner, _ = hashed_words(texts)
+    n_words = np.bincount(owner, minlength=len(texts))
+    missing = np.where(n_words > 0, np.maximum(SEED - n_words, 0), 0)
+    at = np.repeat(np.cumsum(n_words), missing)
+    words, owner = np.insert(words, at, NO_WORD), np.insert(owner, at, np.repeat(np.arange(len(texts)), missing))
     hashes = gram_hashes(words, SEED)
     whole = owner[: len(hashes)] == owner[SEED - 1 :] if len(hashes) else np.zeros(0, bool)
     kept = np.flatnonzero(whole & may_hold(bits, hashes) if bits is not None else whole)
@@ -76,7 +85,7 @@ def seeds_of(rows: pa.RecordBatch, texts: pa.Array, name: str, bits: np.ndarray
     counts = np.bincount(owner[kept], minlength=len(texts))
     bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (hashes[kept].view(np.int64), place.astype(np.int64))]
-    made = pa.record_batch([rows.column(name), *lists, pa.array(sizes)], names=["id", "hashes", "places", "n_words"])
+    made = pa.record_batch([rows.column(name), *lists, pa.array(n_words)], names=["id", "hashes", "places", "n_words"])
     return made.filter(pa.array(counts > 0))
 
 
@@ -104,8 +113,10 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min
     one of them is shared; common phrases then do not join everything.  Items
     that repeat a seed are looked up by all of theirs.
 
-    Returns ``doc_id, item_id, coverage, n_tiles``.  Items under five words
-    cannot be found; null and empty texts hold nothing and are held by nothing.
+    Returns ``doc_id, item_id, coverage, n_tiles``.  Items under five words are
+    compared as a whole: only a document that has no other words holds them, as
+    so few words stand in many texts by chance.  Null and empty texts hold
+    nothing and are held by nothing.
     Rows that repeat an id are compared one by one.  Other columns are ignored.
     """
     row = F.monotonically_increasing_id()
@@ -127,7 +138,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min
         for batch in batches:
             columns = [batch.column(c) for c in ("item_places", "item_hashes", "places", "hashes", "n_words")]
             tiles = [tile(list(zip(ip.as_py(), ih.as_py())), list(zip(p.as_py(), h.as_py()))) for ip, ih, p, h, _ in zip(*columns)]
-            covered = [sum(t[2] for t in found) / n.as_py() for found, n in zip(tiles, columns[4])]
+            covered = [min(1.0, sum(t[2] for t in found) / n.as_py()) for found, n in zip(tiles, columns[4])]
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("item_id"), pa.array(covered, pa.float64()), pa.array(list(map(len, tiles)), pa.int64())],
                 names=["doc_id", "item_id", "coverage", "n_tiles"],

@@ -16,12 +16,12 @@ from indexflow.llm.columnar import split_words, stored, text_slices
 
 # Marks the start of a word, as in the vocabulary.
 START = "▁"
-# Longer runs of letters are scored in parts of this length.
+# Letters that are looked at together; longer words go on from what came before.
 PART = 32
 # Probability of a single letter that no piece of the vocabulary has.
 UNKNOWN = 1e-7
 # Words that are scored in one piece of memory.
-ROWS = 16_384
+ROWS = 4_096
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,38 +85,46 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return owner, numbers, distinct
 
 
-def parts_of(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """Words with their start mark, long ones in several parts, and the word that each part belongs to."""
-    parts, owner = [START + w[: PART - 1] for w in words], list(range(len(words)))
-    for i, word in enumerate(words):
-        if len(word) >= PART:
-            rest = range(PART - 1, len(word), PART)
-            parts += [word[k : k + PART] for k in rest]
-            owner += [i] * len(rest)
-    return parts, np.array(owner, dtype=np.int64)
+def letter_blocks(words: list[str], reach: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Letters of ``words``, longest first, ``PART`` at a time, each time with up to ``reach`` letters that came before.
+
+    Gives the place where a block begins, the number of earlier letters in it,
+    and one row for every word that is long enough to have letters there.
+    """
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    for place in range(0, int(lengths[0]) if words else 0, PART):
+        active, before = int(np.searchsorted(-lengths, -place)), min(place, reach)
+        yield place, before, matrix([w[place - before : place + PART] for w in words[:active]], before + min(PART, int(lengths[0]) - place))
 
 
 def word_scores(words: list[str], model: Model) -> np.ndarray:
     """Log probability of each word in each language, summed over all ways to cut it into pieces."""
-    parts, owner = parts_of(words)
-    lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
     order = np.argsort(-lengths, kind="stable")
     scores = np.zeros((len(words), len(model.languages)))
-    unknown, probabilities = model.pieces.count, model.probabilities
+    unknown, probabilities, reach = model.pieces.count, model.probabilities, max(model.pieces.hashes, default=1)
     for begin in range(0, len(order), ROWS):
         rows = order[begin : begin + ROWS]
         sizes = lengths[rows]
-        letters = matrix([parts[i] for i in rows], int(sizes[0]))
-        found = dict(find_pieces(letters, model.pieces))
-        found[1] = np.where(found[1] > unknown, unknown, found[1]) if 1 in found else np.full(letters.shape, unknown)
-        forward = np.zeros((letters.shape[1] + 1, len(rows), len(model.languages)))
-        forward[0] = 1
-        for end in range(1, letters.shape[1] + 1):
-            active = int(np.searchsorted(-sizes, -end, side="right"))  # words are sorted, longest first
-            for length, numbers in found.items():
-                if length <= end:
-                    forward[end, :active] += forward[end - length, :active] * probabilities[numbers[:active, end - length]]
-        np.add.at(scores, owner[rows], np.log(forward[sizes, np.arange(len(rows))]))
+        forward = np.ones((1, len(rows), len(model.languages)))
+        for place, before, letters in letter_blocks([START + words[i] for i in rows], reach):
+            found = dict(find_pieces(letters, model.pieces))
+            found[1] = np.where(found[1] > unknown, unknown, found[1]) if 1 in found else np.full(letters.shape, unknown)
+            # For each place, the pieces of every length that end there.
+            back = np.array(list(found))
+            ending = np.full((letters.shape[1] + 1, len(back), len(letters)), unknown + 1, np.int32)
+            for k, (length, numbers) in enumerate(found.items()):
+                ending[length:, k] = numbers.T
+            # Go on from the sums up to here, scaled so that the last one is 1.
+            known = forward[-before - 1 :, : len(letters)]
+            scores[rows[: len(letters)]] += np.log(known[-1])
+            forward = np.zeros((letters.shape[1] + 1, len(letters), len(model.languages)))
+            forward[: before + 1] = known / known[-1]
+            for end in range(before + 1, letters.shape[1] + 1):
+                active = int(np.searchsorted(-sizes, before - place - end, side="right"))
+                forward[end, :active] = np.einsum("krl,krl->rl", forward[end - back, :active], probabilities[ending[end, :, :active]])
+            ended = np.flatnonzero(sizes[: len(letters)] <= place + PART)
+            scores[rows[ended]] += np.log(forward[sizes[ended] - place + before, ended])
     return scores
 
 
@@ -130,6 +138,7 @@ def train(spark: SparkSession, labelled: DataFrame, vocabulary: str, max_docs: i
     language teach nothing.
     """
     pieces = read_pieces(vocabulary)
+    reach = max(pieces.hashes, default=1)
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -147,12 +156,15 @@ def train(spark: SparkSession, labelled: DataFrame, vocabulary: str, max_docs: i
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 times = np.bincount(numbers[own == k], minlength=len(distinct))
                 used = np.flatnonzero(times)
-                parts, part_owner = parts_of([distinct[i] for i in used])
+                used = used[np.argsort([-len(distinct[i]) for i in used], kind="stable")]
                 total = np.zeros(pieces.count + 2)
-                for begin in range(0, len(parts), ROWS):
-                    weight = times[used][part_owner[begin : begin + ROWS]].astype(float)
-                    for _, found in find_pieces(matrix(parts[begin : begin + ROWS], PART), pieces):
-                        total += np.bincount(found.ravel(), np.repeat(weight, found.shape[1]), minlength=len(total))
+                for begin in range(0, len(used), ROWS):
+                    rows = used[begin : begin + ROWS]
+                    for _, before, letters in letter_blocks([START + distinct[i] for i in rows], reach):
+                        weight = times[rows[: len(letters)]].astype(float)
+                        for length, found in find_pieces(letters, pieces):
+                            ending_here = found[:, max(0, before - length + 1) :]
+                            total += np.bincount(ending_here.ravel(), np.repeat(weight, ending_here.shape[1]), minlength=len(total))
                 seen = np.flatnonzero(total[: pieces.count])
                 yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], names=["lang", "piece", "n"])
 

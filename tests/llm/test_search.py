@@ -74,6 +74,13 @@ def test_reordered_benchmark_items_are_found(spark):
     assert got[0, 0]["coverage"] == 1 and got[1, 1]["n_tiles"] == 2
 
 
+def test_short_items_are_compared_as_a_whole(spark):
+    benchmark = spark.createDataFrame([(k, t, "x") for k, t in enumerate(["Too short!", "yes", "one two three four", "", "yes no"])], BENCHMARK)
+    texts = ["too short", "It is too short, yes.", "Yes", "one two three four", "one two three four five", "", "no yes", "two three four"]
+    got = decontamination.contaminated(spark, documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in got} == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0)} and len(got) == 3
+
+
 def plain_tiles(item, doc, length):
     """Mark the longest common run of unmarked words again and again."""
     taken_i, taken_j, tiles = set(), set(), []

@@ -113,6 +113,29 @@ def test_word_score_sums_all_segmentations(spark):
         assert np.allclose(np.exp(score), total(language.START + word))
 
 
+def test_long_words_are_scored_over_all_their_letters(spark):
+    docs = documents(spark, [prose(k, 30) + " " + "ering" * 30 for k in range(4)], langs=["aa", "aa", "bb", "bb"])
+    model = language.train(spark, docs, tokenizer_path("piece_bpe_32k.model"))
+    numbers = {}
+
+    def number(piece):
+        if piece not in numbers:
+            found = dict(language.find_pieces(language.matrix([piece], len(piece)), model.pieces))
+            k = found[len(piece)][0, 0] if len(piece) in found else model.pieces.count + 1
+            numbers[piece] = min(k, model.pieces.count) if len(piece) == 1 else k
+        return numbers[piece]
+
+    words = [("ering" * 60)[:n] for n in (30, 31, 32, 33, 62, 63, 64, 65, 100, 200)] + ["ж" * 70, "on"]
+    for word, score in zip(words, language.word_scores(words, model)):
+        # Logarithms of the sums up to each letter.
+        text, sums = language.START + word, [np.zeros(len(model.languages))]
+        for end in range(1, len(text) + 1):
+            with np.errstate(divide="ignore"):
+                ways = [sums[end - k] + np.log(model.probabilities[number(text[end - k : end])]) for k in range(1, min(end, language.PART) + 1)]
+            sums.append(np.logaddexp.reduce(ways))
+        assert np.allclose(score, sums[-1])
+
+
 def test_language_of_odd_texts(spark):
     docs = odd_documents(spark)
     for labelled in (docs, docs.withColumn("lang", docs["source"])):
