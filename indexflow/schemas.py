@@ -63,6 +63,10 @@ PRICES_BY_YEAR = T.StructType(PRICES.fields + [T.StructField("year", _I, True)])
 YTD_COMPANY = _schema(("year", _I), ("symbol", _S), ("ytd_return_pct", _D))
 YTD_SECTOR = _schema(("year", _I), ("sector", _S), ("ytd_return_pct", _D))
 
+# Rows of the dashboard, and the versions of the tables that they were made from.
+PERFORMANCE = _schema(("year", _I), ("symbol", _S), ("name", _S), ("sector", _S), ("ytd_return_pct", _D), ("sector_return_pct", _D))
+TABLE_VERSIONS = _schema(("table", _S), ("version", _L))
+
 # Current version of every landed bar, kept by the streaming refresh.  The
 # month (yyyymm) partitions it finely enough that a daily micro-batch rewrites
 # only the months it touches.

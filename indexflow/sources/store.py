@@ -14,6 +14,10 @@ An upsert writes only its own rows.  Reading merges them with older rows of the
 partition, newest first, and leaves partitions with a single part as they are.  Once a
 partition has ``MOST_PARTS`` parts the upsert merges them into one.  One writer per
 table is assumed; a second one that writes at the same time gets an error.
+
+``TableStore.compact`` also puts the rows of a table with a ``cluster`` column in order of
+it and lists each file's range in the version file, so that a reader who asks for a few
+of its values opens only the files that can hold them.
 """
 
 from __future__ import annotations
@@ -42,19 +46,29 @@ class TableSpec(NamedTuple):
     keys: tuple[str, ...]  # none: all rows are kept, repeats included
     partition: str | None
     newest: str | None = None  # column that decides which row of a key is the newest; the last written if none
+    cluster: str | None = None  # text column among the keys by which merged parts are ordered
 
 
 COMPANIES = TableSpec("companies", schemas.COMPANIES, (), None)
-PRICES = TableSpec("prices", schemas.PRICES_BY_YEAR, ("trade_date", "symbol"), "year")
+PRICES = TableSpec("prices", schemas.PRICES_BY_YEAR, ("trade_date", "symbol"), "year", cluster="symbol")
 YTD_COMPANY = TableSpec("ytd_company", schemas.YTD_COMPANY, ("year", "symbol"), "year")
 YTD_SECTOR = TableSpec("ytd_sector", schemas.YTD_SECTOR, ("year", "sector"), "year")
 CURRENT_BARS = TableSpec("bars", schemas.CURRENT_BARS, ("symbol", "trade_date"), "month", "landed_at")
+PERFORMANCE = TableSpec("performance", schemas.PERFORMANCE, (), "year")
+PERFORMANCE_SOURCES = TableSpec("performance_sources", schemas.TABLE_VERSIONS, (), None)
 YEAR_ENDS = TableSpec("year_ends", schemas.YEAR_ENDS, ("year", "symbol"), "year")
 
 
 class Part(NamedTuple):
     folder: str  # below the table's folder
     value: str | None  # of the partition column, as text
+    files: tuple[tuple[str, str | None, str | None], ...] = ()  # name, smallest and greatest cluster value, if listed
+
+    def paths(self, among: Collection[str] | None) -> list[str]:
+        """What to read for the rows with these cluster values, or for all."""
+        if among is None or not self.files:
+            return [self.folder]
+        return [f"{self.folder}/{name}" for name, low, high in self.files if low is not None and any(low <= x <= high for x in among)]
 
 
 class WriteConflict(Exception):
@@ -104,7 +118,7 @@ class TableStore:
             return []
         stream = self._files.open(self._path(f"{self.path(spec)}/versions/{version:09d}.json"))
         try:
-            return [Part(*x) for x in json.loads(bytes(stream.readAllBytes()))]
+            return [Part(folder, value, tuple(map(tuple, files))) for folder, value, files in json.loads(bytes(stream.readAllBytes()))]
         finally:
             stream.close()
 
@@ -113,53 +127,82 @@ class TableStore:
         used = {p.folder.split("/")[1] for p in self.parts(spec)}
         return [f"{self.path(spec)}/data/{n}" for n in self._names(f"{self.path(spec)}/data") if n not in used]
 
+    def changed(self, spec: TableSpec, since: int) -> set[str | None]:
+        """Partitions whose files are not those of version ``since`` any more (0: all)."""
+        return {p.value for p in set(self.parts(spec, since)) ^ set(self.parts(spec))}
+
     def exists(self, spec: TableSpec) -> bool:
         return self.version(spec) > 0
 
     # ------------------------------------------------------------------ reading
 
-    def _rows(self, spec: TableSpec, parts: list[Part]) -> DataFrame:
+    def _rows(self, spec: TableSpec, parts: list[Part], among: Collection[str] | None) -> DataFrame:
         stored = T.StructType(spec.schema.fields + [T.StructField(WRITE, T.LongType())])
-        if not parts:
+        paths = [f"{self.path(spec)}/{path}" for p in parts for path in p.paths(among)]
+        if not paths:
             return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).parquet(*[f"{self.path(spec)}/{p.folder}" for p in parts])
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        return rows if among is None else rows.where(F.col(spec.cluster).isin(list(among)))
 
-    def _read(self, spec: TableSpec, parts: list[Part]) -> DataFrame:
+    def _read(self, spec: TableSpec, parts: list[Part], among: Collection[str] | None = None) -> DataFrame:
         columns = [f.name for f in spec.schema.fields]
         by_value = defaultdict(list)
         for part in parts:
             by_value[part.value].append(part)
         merged = [p for some in by_value.values() if len(some) > 1 and spec.keys for p in some]
-        whole = self._rows(spec, [p for p in parts if p not in merged]).select(*columns)
+        whole = self._rows(spec, [p for p in parts if p not in merged], among).select(*columns)
         if not merged:
             return whole
         order = F.struct(*[F.col(c) for c in (spec.newest, WRITE) if c])
-        newest = keep_greatest(self._rows(spec, merged), spec.keys, order).select(*columns)
+        newest = keep_greatest(self._rows(spec, merged, among), spec.keys, order).select(*columns)
         return newest if len(merged) == len(parts) else whole.unionByName(newest)
 
-    def read(self, spec: TableSpec, values: Collection | None = None) -> DataFrame:
-        """The current table, or only its partitions ``values``; a table without a version has no rows."""
+    def read(self, spec: TableSpec, values: Collection | None = None, among: Collection[str] | None = None) -> DataFrame:
+        """The current table; a table without a version has no rows.
+
+        ``values`` asks for some of its partitions, ``among`` for the rows with these
+        values of the cluster column.
+        """
         parts = self.parts(spec)
         if values is not None:
             wanted = {None if v is None else str(v) for v in values}
             parts = [p for p in parts if p.value in wanted]
-        return self._read(spec, parts)
+        return self._read(spec, parts, among)
+
+    def read_parts(self, spec: TableSpec, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts, as if they were the whole table."""
+        return self._read(spec, list(parts))
 
     # ------------------------------------------------------------------ writing
 
-    def _put(self, spec: TableSpec, df: DataFrame, version: int) -> list[Part]:
-        """Write rows to a new folder that no version names yet."""
+    def _put(self, spec: TableSpec, df: DataFrame, version: int, ordered: bool = False) -> list[Part]:
+        """Write rows to a new folder that no version names yet, if ``ordered`` by the cluster column."""
         folder = f"data/{version:09d}-{uuid.uuid4().hex[:8]}"
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], F.lit(version).cast("long").alias(WRITE))
         path = f"{self.path(spec)}/{folder}"
         if not spec.partition:
             rows.write.parquet(path)
             return [Part(folder, None)]
-        # Spark joins small pieces of a partition and splits large ones, for few files of even size.
-        rows.withColumn(PLACE, F.col(spec.partition)).hint("rebalance", PLACE).write.partitionBy(PLACE).parquet(path)
+        rows = rows.withColumn(PLACE, F.col(spec.partition))
+        if ordered:
+            rows = rows.repartitionByRange(PLACE, spec.cluster).sortWithinPartitions(PLACE, spec.cluster)
+        else:
+            # Spark joins small pieces of a partition and splits large ones, for few files of even size.
+            rows = rows.hint("rebalance", PLACE)
+        rows.write.partitionBy(PLACE).parquet(path)
         places = [n for n in self._names(path) if n.startswith(f"{PLACE}=")]
         values = [n.removeprefix(f"{PLACE}=") for n in places]
-        return [Part(f"{folder}/{n}", None if v.startswith("__HIVE_DEFAULT") else v) for n, v in zip(places, values)]
+        files = self._ranges(path, spec.cluster) if ordered else {}
+        return [Part(f"{folder}/{n}", None if v.startswith("__HIVE_DEFAULT") else v, tuple(files.get(n, ()))) for n, v in zip(places, values)]
+
+    def _ranges(self, path: str, column: str) -> dict[str, list[tuple[str, str | None, str | None]]]:
+        """Name, smallest and greatest value of each new file, by partition folder."""
+        rows = self.spark.read.schema(f"`{column}` string").parquet(path)
+        found = defaultdict(list)
+        for r in rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(column).alias("low"), F.max(column).alias("high")).collect():
+            *_, place, name = r["file"].split("/")
+            found[place].append((name, r["low"], r["high"]))
+        return found
 
     def _name_current(self, spec: TableSpec, parts: list[Part], version: int) -> None:
         """Make ``parts`` the table, by renaming a complete version file."""
@@ -177,6 +220,13 @@ class TableStore:
         self._name_current(spec, self._put(spec, df, version), version)
         self.writes += 1
 
+    def replace(self, spec: TableSpec, df: DataFrame, values: Collection[str | None]) -> None:
+        """Put ``df`` in the place of the partitions ``values``; the others stay as they are."""
+        version = self.version(spec) + 1
+        kept = [p for p in self.parts(spec) if p.value not in values]
+        self._name_current(spec, kept + self._put(spec, df, version), version)
+        self.writes += 1
+
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows as they are.  For a table with keys they must be new and not repeat."""
         version = self.version(spec) + 1
@@ -203,10 +253,10 @@ class TableStore:
             self.compact(spec, crowded)
 
     def compact(self, spec: TableSpec, values: Collection | None = None) -> None:
-        """Merge the parts of each partition (of ``values``, or of all) into one; no row changes."""
+        """Merge the parts of each partition (of ``values``, or of all) into one, ordered by the cluster column; no row changes."""
         version, parts = self.version(spec) + 1, self.parts(spec)
         wanted = {p.value for p in parts} if values is None else {None if v is None else str(v) for v in values}
         merged = [p for p in parts if p.value in wanted]
-        if len(merged) > len({p.value for p in merged}):
+        if len(merged) > len({p.value for p in merged}) or (spec.cluster and not all(p.files for p in merged)):
             kept = [p for p in parts if p.value not in wanted]
-            self._name_current(spec, kept + self._put(spec, self._read(spec, merged), version), version)
+            self._name_current(spec, kept + self._put(spec, self._read(spec, merged), version, bool(spec.cluster)), version)
