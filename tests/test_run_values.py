@@ -24,14 +24,25 @@ def rounded(x, places):
 
 
 @pytest.fixture(scope="module")
-def run(spark, small_dir):
+def bars(spark, small_dir):
+    return SourceTables(spark, small_dir).price_bars().collect()
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_dir, bars):
     """The snapshot, and company and sector returns of the run day by plain loops."""
     snap = {r.symbol: r for r in q.current_snapshot(spark, small_dir, RUN_DAY).collect()}
+    day = lambda r: r.trade_date.year == RUN_DAY.year and r.trade_date <= RUN_DAY and r.landed_at.date() <= RUN_DAY
+    return snap, *plain_returns(snap, filter(day, bars))
+
+
+def plain_returns(snap, bars):
+    """Company and sector returns of the snapshot from the bars of one year."""
     latest = {}
-    for r in SourceTables(spark, small_dir).price_bars().collect():
+    for r in bars:
         values = (r.open, r.high, r.low, r.close, r.adj_close)
         empty = r.volume is None and not any(x is not None and not math.isnan(x) for x in values)
-        if r.symbol in snap and r.trade_date.year == RUN_DAY.year and r.trade_date <= RUN_DAY and r.landed_at.date() <= RUN_DAY and not empty:
+        if r.symbol in snap and not empty:
             old = latest.get((r.symbol, r.trade_date))
             if old is None or r.landed_at > old.landed_at:
                 latest[r.symbol, r.trade_date] = r
@@ -48,7 +59,7 @@ def run(spark, small_dir):
         if snap[symbol].sector is not None:
             groups[snap[symbol].sector].append(value)
     means = {s: [round(v * 100) for v in values if v is not None] for s, values in groups.items()}
-    return snap, company, {s: round(sum(v) / len(v)) / 100 + 0.0 if v else None for s, v in means.items()}
+    return company, {s: round(sum(v) / len(v)) / 100 + 0.0 if v else None for s, v in means.items()}
 
 
 def test_returns_carry_name_and_sector(spark, small_dir, run):
@@ -68,6 +79,19 @@ def test_stored_returns_take_the_values_of_the_run(spark, small_dir, run):
         assert len(got) == len(choices) and all(value in choices[year, name] for year, name, value in got)
 
 
+def test_a_backfill_stores_the_sector_returns_of_every_year(spark, small_dir, run, bars):
+    choices, years = defaultdict(set), defaultdict(list)
+    for year, name, value in SourceTables(spark, small_dir).ytd_sector_store().collect():
+        choices[year, name].add(value if present(value) else None)
+    for r in bars:
+        years[r.trade_date.year].append(r)
+    for year, rows in years.items():
+        choices |= {(year, name): {value} for name, value in plain_returns(run[0], rows)[1].items()}
+    got = q.backfill_history(spark, small_dir, RUN_DAY).collect()
+    assert len(years) > 1 and len(got) == len(choices)
+    assert all(value in choices[year, name] for year, name, value in got)
+
+
 def test_audit_counts_and_names_unseen_companies(spark, small_dir, run):
     stored = {r.symbol for r in SourceTables(spark, small_dir).company_store().collect()}
     added = [r.name for s, r in run[0].items() if s not in stored]
