@@ -128,3 +128,13 @@ def test_odd_pages_are_read_without_stopping(spark):
     good = head + "<tr><td>A</td></tr></table>"
     assert parse_table("<![foo]>" + good, "constituents") == parse_table(good, "constituents")
     assert parse_table("<![foo", "constituents")[0] is False
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks_once(spark):
+    pages = _pages(spark).coalesce(1)
+    tables = extract_tables(pages)
+    assert tables.rdd.getNumPartitions() > 1
+    found = C.page_status(tables).where("status = 'ok'")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert [r.page_id for r in found.collect()] == [1]
