@@ -136,3 +136,16 @@ def test_csv_text_survives_and_every_header_is_checked(spark):
     legacy_csv.write_csv(df, folder, ["SIMBOLO", "Nombre", "Sector"], mode="append")
     with pytest.raises(ValueError):
         legacy_csv.check_headers(spark, folder, df.columns)
+
+
+def test_steps_put_down_at_once_become_versions_one_by_one(spark):
+    store = S.TableStore(spark, new_work_dir(spark, "test_steps"))
+    store.overwrite(S.YTD_COMPANY, spark.createDataFrame([(2024, "A", 1.0), (2025, "A", 1.0)], S.YTD_COMPANY.schema))
+    rows = [("b", 2025, "A", 3.0), ("a", 2025, "A", 2.0), ("a", 2025, "B", 5.0), ("b", 2024, "C", None)]
+    new = spark.createDataFrame(rows, "day string, year int, symbol string, ytd_return_pct double")
+    steps = store.put_steps(S.YTD_COMPANY, new, "day", ["a", "none", "b"])
+    assert sorted(steps) == ["a", "b"] and store.read(S.YTD_COMPANY).count() == 2
+    store.add_step(S.YTD_COMPANY, steps["a"])
+    assert {tuple(r) for r in store.read(S.YTD_COMPANY).collect()} == {(2024, "A", 1.0), (2025, "A", 2.0), (2025, "B", 5.0)}
+    store.add_step(S.YTD_COMPANY, steps["b"])
+    assert {tuple(r) for r in store.read(S.YTD_COMPANY).collect()} == {(2024, "A", 1.0), (2024, "C", None), (2025, "A", 3.0), (2025, "B", 5.0)}
