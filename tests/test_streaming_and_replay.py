@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,11 +20,11 @@ from indexflow.sources.tables import SourceTables
 from tests.test_bars_and_returns import built_bars
 
 
-def _land(spark, bars, n_files: int = 3) -> str:
-    """Write bars as ``n_files`` files in landing order (one write per slice)."""
+def _land(spark, bars, n_files: int = 3, newest_first: bool = False) -> str:
+    """Write bars as ``n_files`` files in landing order, or against it (one write per slice)."""
     folder = f"{new_work_dir(spark, 'test_landing')}/bars"
     ranked = bars.withColumn("_slice", F.ntile(n_files).over(Window.orderBy("landed_at")))
-    for i in range(1, n_files + 1):
+    for i in sorted(range(1, n_files + 1), reverse=newest_first):
         ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
     return folder
 
@@ -38,6 +39,27 @@ def test_stream_keeps_latest_versions_and_returns_of_every_symbol(spark):
     assert got_ytd == sorted(R.company_returns(B.price_table(bars)).collect())
 
 
+@pytest.fixture
+def bar_reads(monkeypatch):
+    """Reads of the whole stored bar table."""
+    seen = []
+
+    def read(self, spec, *args, run=S.TableStore.read):
+        if spec is S.CURRENT_BARS:
+            seen.append(args)
+        return run(self, spec, *args)
+
+    monkeypatch.setattr(S.TableStore, "read", read)
+    return seen
+
+
+def test_returns_of_bars_in_landing_order_need_no_stored_bars(spark, bar_reads):
+    bars = spark.createDataFrame(built_bars(4, 200), LANDED_BARS)
+    got = sorted(streams.streaming_ytd_company(spark, _land(spark, bars)).collect())
+    assert got == sorted(R.company_returns(B.price_table(bars)).collect())
+    assert not bar_reads
+
+
 def test_incremental_refresh_restarted_and_replayed_equals_batch(spark, small_dir):
     bars = SourceTables(spark, small_dir).price_bars()
     folder = _land(spark, bars, 4)
