@@ -60,6 +60,15 @@ def test_returns_of_bars_in_landing_order_need_no_stored_bars(spark, bar_reads):
     assert not bar_reads
 
 
+def test_prices_do_not_depend_on_the_order_of_landings(spark, bar_reads):
+    bars = spark.createDataFrame(built_bars(8, 200), LANDED_BARS)
+    want = sorted(B.price_table(bars).select("trade_date", "symbol", "final_price", "year").collect())
+    assert sorted(streams.streaming_daily_prices(spark, _land(spark, bars)).collect()) == want
+    assert not bar_reads
+    assert sorted(streams.streaming_daily_prices(spark, _land(spark, bars, newest_first=True)).collect()) == want
+    assert bar_reads
+
+
 def test_incremental_refresh_restarted_and_replayed_equals_batch(spark, small_dir):
     bars = SourceTables(spark, small_dir).price_bars()
     folder = _land(spark, bars, 4)
