@@ -69,6 +69,12 @@ def test_prices_do_not_depend_on_the_order_of_landings(spark, bar_reads):
     assert bar_reads
 
 
+def test_only_the_repeated_micro_batch_compares_with_stored_bars(spark, small_dir, bar_reads):
+    folder = _land(spark, SourceTables(spark, small_dir).price_bars(), 4)
+    assert streams.incremental_refresh(spark, small_dir, folder, stop_after=2).count()
+    assert len(bar_reads) == 1
+
+
 def test_incremental_refresh_restarted_and_replayed_equals_batch(spark, small_dir):
     bars = SourceTables(spark, small_dir).price_bars()
     folder = _land(spark, bars, 4)
