@@ -74,8 +74,10 @@ def test_csv_append_creates_aligns_and_keeps_repeats(spark, tmp_path):
     L.append_csv(spark, later, path)
     got = sorted((tuple(r) for r in L.read_csv(spark, path).collect()), key=str)
     assert got == sorted([("AAA", "Alpha, Inc.", "Energy"), ("AAA", "Alpha, Inc.", "Energy"), ("BBB", None, "Utilities")], key=str)
-    with pytest.raises(ValueError):
-        L.append_csv(spark, spark.createDataFrame([("C", 1)], "Simbolo string, Extra int"), path)
+    L.append_csv(spark, spark.createDataFrame([("C", 1)], "Simbolo string, Extra int"), path)
+    wide = L.read_csv(spark, path)
+    assert wide.columns == ["Simbolo", "Nombre", "Sector", "Extra"]
+    assert sorted((tuple(r) for r in wide.collect()), key=str) == sorted([(*r, None) for r in got] + [("C", None, None, 1)], key=str)
 
 
 def test_read_csv_infers_types(spark, tmp_path):
