@@ -66,10 +66,10 @@ def tokens(texts: pa.Array, languages: pa.Array) -> Tokens:
 
 
 def run_hashes(codes: np.ndarray, hashes: np.ndarray, common: dict[int, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` words from each place on, and whether all shorter runs in it may be frequent."""
+    """Hash of the ``length`` words from each place on, and whether all shorter runs in it may be frequent, for lengths in ``common``."""
     found, likely = hashes[codes], codes > 0
     for k in range(2, length + 1):
-        if k > 2:
+        if k - 1 in common:
             likely = likely & may_hold(common[k - 1], found)
         found, likely = gram_hashes(hashes[codes], k), likely[:-1] & likely[1:]
     return found, likely
@@ -188,21 +188,24 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
         codes = codes[(beside[:-2] > 0) | (beside[2:] > 0)]
         return np.append(codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)], 0)
 
-    # A run can only be frequent if all shorter runs in it are, so each length is counted with what
-    # the one before left over.  What an index then finds is frequent somewhere, for nearly all phrases.
+    # A run can only be frequent if all shorter runs in it are.  Pairs are counted first, and all longer
+    # runs at once with what those left over, as cutting texts into words again takes longer than counting.
+    # What an index then finds is frequent somewhere, for nearly all phrases.
     common: dict[int, np.ndarray] = {}
-    for length in range(2, LONGEST):
+    for lengths in ([2], range(3, LONGEST)):
 
-        def run_counts(batches: Iterator[pa.RecordBatch], common=dict(common), length=length) -> Iterator[pa.RecordBatch]:
+        def run_counts(batches: Iterator[pa.RecordBatch], common=dict(common), lengths=lengths) -> Iterator[pa.RecordBatch]:
             for part in sliced(batches):
                 codes = linked(part, common.get(2))
-                if len(codes) >= length:
-                    found, likely = run_hashes(codes, part.hashes, common, length)
-                    runs, counts = np.unique(found[likely], return_counts=True)
-                    yield pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "a"])
-
-        runs = slim.mapInArrow(run_counts, "run long, a long").groupBy("run").agg(F.sum("a").alias("a"))
-        common[length] = hash_filter(runs.where(F.col("a") >= least).select("run"))
+                for length in lengths:
+                    if len(codes) >= length:
+                        found, likely = run_hashes(codes, part.hashes, common, length)
+                        runs, counts = np.unique(found[likely], return_counts=True)
+                        yield pa.record_batch([pa.array(np.full(len(runs), length)), pa.array(runs.view(np.int64)), pa.array(counts)], names=["length", "run", "a"])
+
+        runs = slim.mapInArrow(run_counts, "length long, run long, a long").groupBy("length", "run").agg(F.sum("a").alias("a"))
+        runs = stored(spark, runs.where(F.col("a") >= least).select("length", "run"), "frequent-runs")
+        common |= {length: hash_filter(runs.where(F.col("length") == length).select("run")) for length in lengths}
 
     most = INDEX_WORDS
 
