@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -17,6 +18,7 @@ from indexflow.schemas import LANDED_BARS
 from indexflow.session import new_work_dir
 from indexflow.sources import store as S
 from indexflow.sources.tables import SourceTables
+from indexflow.streaming import refresh as RF
 from tests.test_bars_and_returns import built_bars
 
 
@@ -75,6 +77,24 @@ def test_only_the_repeated_micro_batch_compares_with_stored_bars(spark, small_di
     assert len(bar_reads) == 1
 
 
+def test_a_micro_batch_writes_prices_and_returns_side_by_side(spark, monkeypatch):
+    bars = spark.createDataFrame(built_bars(6, 100), LANDED_BARS)
+    snapshot = spark.createDataFrame([(r[0], "Energy") for r in bars.select("symbol").distinct().collect()], "symbol string, sector string")
+    # Each write waits for the others, and fails if they do not begin.
+    together, all_begun = (S.PRICES, S.YEAR_ENDS, S.YTD_COMPANY, S.YTD_SECTOR), threading.Barrier(4, timeout=60)
+
+    def upsert(self, spec, *args, run=S.TableStore.upsert, **kwargs):
+        if spec in together:
+            all_begun.wait()
+        return run(self, spec, *args, **kwargs)
+
+    monkeypatch.setattr(S.TableStore, "upsert", upsert)
+    store = S.TableStore(spark, new_work_dir(spark, "test_side_by_side"))
+    RF.BarRefresh(store, snapshot)(bars, 0)
+    assert sorted(store.read(S.YTD_COMPANY).collect()) == sorted(R.company_returns(B.price_table(bars)).collect())
+    assert store.read(S.PRICES).count() == B.price_table(bars).count()
+
+
 def test_incremental_refresh_restarted_and_replayed_equals_batch(spark, small_dir):
     bars = SourceTables(spark, small_dir).price_bars()
     folder = _land(spark, bars, 4)
