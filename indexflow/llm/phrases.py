@@ -9,6 +9,7 @@ all phrases are found with their counts and neighbours without hashing any phras
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexflow.llm.columnar import coded, gram_hashes, stored, text_slices
+from indexflow.llm.columnar import coded, mixed, stored, text_slices
 from indexflow.llm.hash_filter import hash_filter, may_hold
 
 LONGEST = 5
@@ -65,14 +66,15 @@ def tokens(texts: pa.Array, languages: pa.Array) -> Tokens:
     return Tokens(made, names, np.concatenate([np.zeros(1, np.uint64), hashes]))
 
 
-def run_hashes(codes: np.ndarray, hashes: np.ndarray, common: dict[int, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` words from each place on, and whether all shorter runs in it may be frequent, for lengths in ``common``."""
-    found, likely = hashes[codes], codes > 0
-    for k in range(2, length + 1):
-        if k - 1 in common:
-            likely = likely & may_hold(common[k - 1], found)
-        found, likely = gram_hashes(hashes[codes], k), likely[:-1] & likely[1:]
-    return found, likely
+def joined(found: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words from those of runs that are one word shorter, which stand side by side in the last axis."""
+    return mixed(found[..., :-1] * np.uint64(0x9E3779B97F4A7C15) + found[..., 1:])
+
+
+def without_gaps(codes: np.ndarray) -> np.ndarray:
+    """``codes`` with a single 0 between pieces, none in front and one at the end."""
+    codes = np.append(codes, 0)
+    return codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)]
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
@@ -107,7 +109,7 @@ def frequent_parts(codes: np.ndarray, likely: Callable[[np.ndarray], np.ndarray]
     """All phrases of two to ``LONGEST`` words in ``codes``, which end with a 0, that hold no 0.
 
     ``likely`` may say which phrases, one row of words each, are worth keeping; others are
-    not made longer.  Yields, for each length, the words of the phrases (one row each), their counts, and
+    left out and not made longer.  Yields, for each length, the words of the phrases (one row each), their counts, and
     the word that stands before, and behind, every occurrence (0 if there are several).
     """
     order, back = suffix_order(codes), suffix_order(codes[::-1])
@@ -137,7 +139,7 @@ def frequent_parts(codes: np.ndarray, likely: Callable[[np.ndarray], np.ndarray]
         if not len(size):
             return
         phrases = codes[order[now.low][:, None] + np.arange(length)]
-        if likely is not None and length > 2:
+        if likely is not None:
             kept = likely(phrases)
             now, phrases = Phrases(*(x[kept] for x in now)), phrases[kept]
         yield phrases, now.size, only(before, now.low, now.size), only(behind, now.back_low, now.size)
@@ -176,43 +178,53 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
 
     def linked(part: Tokens, links: np.ndarray | None = None) -> np.ndarray:
         """Codes without rare words, cut by a 0 wherever two neighbours are rarely so."""
-        codes = np.where(may_hold(common_words, part.hashes)[part.codes], part.codes, 0)
-        codes = codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)]
+        codes = without_gaps(np.where(may_hold(common_words, part.hashes)[part.codes], part.codes, 0))
         if links is None:
             return codes
-        pair, whole = run_hashes(codes, part.hashes, {}, 2)
-        cut = np.flatnonzero(whole & ~may_hold(links, pair)) + 1
-        codes = np.insert(codes, cut, 0)
+        codes = np.insert(codes, np.flatnonzero(~may_hold(links, joined(part.hashes[codes]))) + 1, 0)
         # Words that are cut off on both sides are in no phrase.
         beside = np.concatenate([[0], codes, [0]])
-        codes = codes[(beside[:-2] > 0) | (beside[2:] > 0)]
-        return np.append(codes[(codes > 0) | (np.append(0, codes)[:-1] > 0)], 0)
+        return without_gaps(np.where((beside[:-2] > 0) | (beside[2:] > 0), codes, 0))
 
-    # A run can only be frequent if all shorter runs in it are.  Pairs are counted first, and all longer
-    # runs at once with what those left over, as cutting texts into words again takes longer than counting.
-    # What an index then finds is frequent somewhere, for nearly all phrases.
-    common: dict[int, np.ndarray] = {}
-    for lengths in ([2], range(3, LONGEST)):
+    # A run can only be frequent if all pairs in it are.  Pairs are counted first, and all longer runs at
+    # once with what those left over, as cutting texts into words again takes longer than counting.
+    def counted(lengths: range, links: np.ndarray | None = None) -> DataFrame:
+        """Frequent runs: their hash, those of all but the last and all but the first word, and their count."""
 
-        def run_counts(batches: Iterator[pa.RecordBatch], common=dict(common), lengths=lengths) -> Iterator[pa.RecordBatch]:
+        def run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in sliced(batches):
-                codes = linked(part, common.get(2))
-                for length in lengths:
-                    if len(codes) >= length:
-                        found, likely = run_hashes(codes, part.hashes, common, length)
-                        runs, counts = np.unique(found[likely], return_counts=True)
-                        yield pa.record_batch([pa.array(np.full(len(runs), length)), pa.array(runs.view(np.int64)), pa.array(counts)], names=["length", "run", "a"])
-
-        runs = slim.mapInArrow(run_counts, "length long, run long, a long").groupBy("length", "run").agg(F.sum("a").alias("a"))
-        runs = stored(spark, runs.where(F.col("a") >= least).select("length", "run"), "frequent-runs")
-        common |= {length: hash_filter(runs.where(F.col("length") == length).select("run")) for length in lengths}
+                codes = linked(part, links)
+                found, whole = part.hashes[codes], codes > 0
+                for length in range(2, lengths.stop):
+                    shorter, found, whole = found, joined(found), whole[:-1] & whole[1:]
+                    if length in lengths:
+                        place = np.flatnonzero(whole)
+                        _, one, counts = np.unique(found[place], return_index=True, return_counts=True)
+                        yield pa.record_batch([pa.array(shorter[place[one] + k].view(np.int64)) for k in (0, 1)] + [pa.array(counts)], names=["first", "rest", "a"])
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = np.column_stack([batch.column(c).to_numpy() for c in ("first", "rest")]).view(np.uint64)
+                yield batch.append_column("run", pa.array(joined(parts)[:, 0].view(np.int64)))
+
+        runs = slim.mapInArrow(run_counts, "first long, rest long, a long").groupBy("first", "rest").agg(F.sum("a").alias("a"))
+        return stored(spark, runs.where(F.col("a") >= least).mapInArrow(hashed, "first long, rest long, a long, run long"), "frequent-runs")
+
+    pairs = counted(range(2, 3))
+    links = hash_filter(pairs.select("run"))
+    runs = pairs.union(counted(range(3, LONGEST + 1), links))
+    # Far more phrases are frequent than are listed, and every index would report them again.
+    wanted = hash_filter(listed_runs(spark, words.where(F.col("a") >= least), runs, language_sizes(words), top))
 
     most = INDEX_WORDS
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, pa.Array]] = []
         for part in sliced(batches):
-            codes = linked(part, common[2])
+            codes = linked(part, links)
+            # What stands beside a wanted phrase tells whether it is only a part of a longer one.
+            near = np.concatenate([[False] * 2, may_hold(wanted, joined(part.hashes[codes])), [False] * 2])
+            codes = without_gaps(np.where(near[:-3] | near[1:-2] | near[2:-1] | near[3:], codes, 0))
             used = np.unique(codes[codes > 0])
             if not len(used):
                 continue
@@ -234,9 +246,10 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
         hashes = np.append(np.uint64(0), pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False))
 
         def likely(phrases: np.ndarray) -> np.ndarray:
-            """The last words of a phrase were looked at before it was made longer."""
-            first = phrases[:, : LONGEST - 1]
-            return may_hold(common[first.shape[1]], gram_hashes(hashes[first].T, first.shape[1])[0])
+            found = hashes[phrases]
+            while found.shape[1] > 1:
+                found = joined(found)
+            return may_hold(wanted, found[:, 0])
 
         for phrase, count, left, right in frequent_parts(codes, likely):
             text = pc.binary_join_element_wise(*(spelled.take(pa.array(column - 1)) for column in phrase.T), pa.scalar(" ", pa.large_string()))
@@ -250,6 +263,35 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
     return ranked(words, phrases, least, top)
 
 
+def language_sizes(words: DataFrame) -> DataFrame:
+    return words.groupBy("lang").agg(F.sum("a").alias("n"))
+
+
+def listed_runs(spark: SparkSession, words: DataFrame, runs: DataFrame, sizes: DataFrame, top: int) -> DataFrame:
+    """Hashes of the runs with the ``top`` scores of each language, ties included, and of all runs within them.
+
+    ``words`` and ``runs`` are the frequent ones; each run names its two longest parts.
+    Runs are told apart by 64-bit hashes, so a phrase could only be missed if two of them were equal.
+    """
+    none = F.array().cast("array<bigint>")
+    shorter = words.select("lang", F.col("hash").alias("run"), F.array("a").alias("lefts"), F.array("a").alias("rights"), none.alias("parts"))
+    levels = []
+    for _ in range(2, LONGEST + 1):
+        # Counts of all first parts and all last parts, by length, end with that of the run.
+        left = shorter.select("lang", F.col("run").alias("first"), "lefts", F.col("parts").alias("left_parts"))
+        right = shorter.select(F.col("run").alias("rest"), "rights", F.col("parts").alias("right_parts"))
+        longer = runs.join(left, "first").join(right, "rest")
+        own = [F.concat(c, F.array("a")).alias(c) for c in ("lefts", "rights")]
+        shorter = stored(spark, longer.select("lang", "run", "a", *own, F.concat(F.array_union("left_parts", "right_parts"), F.array("run")).alias("parts")), "scored-runs")
+        levels.append(shorter)
+    inside = runs.select(F.col("first").alias("run"), "a").union(runs.select("rest", "a"))
+    whole = reduce(DataFrame.union, levels).join(inside, ["run", "a"], "left_anti").join(F.broadcast(sizes), "lang")
+    cuts = "transform(sequence(1, size(lefts) - 1), k -> cast(lefts[k - 1] as decimal(18,0)) * cast(rights[size(lefts) - k - 1] as decimal(18,0)))"
+    scored = whole.select("lang", "a", "parts", F.expr(f"cast(a * 1000 as decimal(18,0)) * cast(n as decimal(18,0)) div array_max({cuts})").alias("score"))
+    best = scored.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))).where(F.col("rank") <= top)
+    return best.select(F.explode("parts").alias("run"))
+
+
 def ranked(words: DataFrame, phrases: DataFrame, least: int, top: int) -> DataFrame:
     """Score whole phrases by their weakest cut and return the best of each language."""
     candidates = phrases.where((F.col("length") == LONGEST) | ~(F.col("fixed_left") | F.col("fixed_right"))).select("lang", "phrase", "length", "a")
@@ -258,11 +300,12 @@ def ranked(words: DataFrame, phrases: DataFrame, least: int, top: int) -> DataFr
     cuts = cuts.withColumn("first", F.expr("substring_index(phrase, ' ', int(k))")).withColumn("rest", F.expr("substring(phrase, length(first) + 2)"))
     for name, count in (("first", "l"), ("rest", "r")):
         cuts = cuts.join(parts.select("lang", F.col("phrase").alias(name), F.col("a").alias(count)), ["lang", name])
-    cuts = cuts.join(words.groupBy("lang").agg(F.sum("a").alias("n")), "lang")
+    cuts = cuts.join(language_sizes(words), "lang")
     wide = {c: F.col(c).cast("decimal(18,0)") for c in ("a", "l", "r", "n")}
-    cuts = cuts.select("lang", "phrase", "a", "n", "k", "l", "r", ((wide["a"] * 1000).cast("decimal(18,0)") * wide["n"]).alias("above"), (wide["l"] * wide["r"]).alias("below"))
+    cuts = cuts.select("lang", "phrase", "length", "a", "n", "k", "l", "r", ((wide["a"] * 1000).cast("decimal(18,0)") * wide["n"]).alias("above"), (wide["l"] * wide["r"]).alias("below"))
     cuts = cuts.withColumn("score", F.expr("above div below"))
-    weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    # A phrase without the counts of all its parts was not looked for.
+    weakest = cuts.groupBy("lang", "phrase", "length", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.count("*").alias("cuts")).where(F.col("cuts") == F.col("length") - 1)
     best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     listed = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", best.cast("long")).where(F.col("rank") <= top)
     return listed.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

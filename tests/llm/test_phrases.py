@@ -44,6 +44,22 @@ def test_several_indexes_are_summed(spark, monkeypatch):
     assert got == expected([(t, None) for t in texts], 5, 2000)
 
 
+def test_indexes_report_only_phrases_that_can_be_listed(spark, monkeypatch):
+    kept = {}
+    real = phrases.stored
+
+    def noted(spark, df, label):
+        kept[label] = real(spark, df, label)
+        return kept[label]
+
+    monkeypatch.setattr(phrases, "stored", noted)
+    # Forty frequent pairs; the rarer one is, the higher its score.
+    texts = [f"left{k} right{k}. " * (5 + k) for k in range(40)]
+    got = phrases.mine_phrases(spark, documents(spark, texts), 5, 3).orderBy("rank").collect()
+    assert [r["phrase"] for r in got] == ["left0 right0", "left1 right1", "left2 right2"]
+    assert kept["phrases"].count() == 3
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.mine_phrases(spark, documents(spark, [None, ""])).count() == 0
     assert phrases.mine_phrases(spark, documents(spark, ["a"]).limit(0)).count() == 0
